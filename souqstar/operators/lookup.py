@@ -1,0 +1,27 @@
+"""Size-checked broadcast of lookup tables.
+
+A broadcast ships a whole table to every executor, so it is only safe for a
+side whose size is known to be small. :func:`broadcast_if_small` proves the
+bound with a cheap capped count (it stops reading after ``max_rows + 1``
+rows); beyond the bound the table is joined normally and adaptive execution
+picks the strategy from runtime sizes, splitting skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    if row_count_at_most(df, max_rows):
+        return F.broadcast(df)
+    return df
