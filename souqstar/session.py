@@ -58,3 +58,37 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name below the shared work folder."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Jobs that run Python on executors (pandas state functions) refer to
+    functions of this package; the package is zipped into the shared work
+    folder once per application and added with ``addPyFile``, which is how
+    job code reaches every executor of a cluster."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "pyfiles") + "/souqstar.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        # On a cluster the package is shipped with spark-submit --py-files.
+        return
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(local)
+    _SHIPPED.add(app)
