@@ -321,7 +321,12 @@ def analysis_summary(
         F.sum(F.when(F.col("_in_region"), F.col("order_gmv"))).cast("decimal(38,2)").alias("south_sinai_sales"),
     )
     rate = return_rate(order_headers, order_items, item_returns)
-    return sales.crossJoin(rate).select(
+    # Both parts are single rows; stacking them and taking each column's one
+    # non-NULL value combines them without a join.
+    combined = sales.unionByName(rate, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in ("gmv", "orders", "south_sinai_sales", "return_rate")]
+    )
+    return combined.select(
         "gmv",
         "orders",
         rounded_ratio(F.col("gmv"), F.col("orders"), 38, 6).alias("aov"),

@@ -58,12 +58,15 @@ def load_counts(spark: SparkSession, out_root: str, tables=SOURCE_TABLE_NAMES) -
     tables and their quarantine folders."""
     parts = []
     for table in tables:
-        loaded = read_table(spark, out_root, table).agg(F.count(F.lit(1)).alias("rows_loaded"))
-        rejected = read_table(spark, quarantine_root(out_root), table).agg(
-            F.count_distinct("line_no").alias("rows_rejected")
+        loaded = read_table(spark, out_root, table).select(F.lit(1).alias("_loaded"), F.lit(None).cast("bigint").alias("_line"))
+        rejected = read_table(spark, quarantine_root(out_root), table).select(
+            F.lit(None).cast("int").alias("_loaded"), F.col("line_no").alias("_line")
+        )
+        counts = loaded.unionByName(rejected).agg(
+            F.count("_loaded").alias("rows_loaded"), F.count_distinct("_line").alias("rows_rejected")
         )
         parts.append(
-            loaded.crossJoin(rejected).select(
+            counts.select(
                 F.lit(table).alias("table"),
                 (F.col("rows_loaded") + F.col("rows_rejected")).alias("rows_read"),
                 "rows_rejected",
