@@ -340,7 +340,7 @@ def analysis_run(spark: SparkSession, data_dir: str, results_root: str) -> DataF
     under ``results_root``; returns the stored row."""
     t = SourceTables(spark, data_dir)
     summary = analysis_summary(t.order_headers, t.order_items, t.addresses, t.item_returns)
-    return replace_table(summary.coalesce(1), results_root, "analysis_summary")
+    return replace_table(summary.repartition(1), results_root, "analysis_summary")
 
 
 # ---------------------------------------------------------------------------

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from souqstar.functions.money import line_cost, line_revenue, money, rounded_ratio
 from souqstar.functions.status import status_is, status_is_not
-from souqstar.operators.lookup import broadcast_if_small
 from souqstar.operators.versions import current_lines, current_orders
 from souqstar.sources.tables import SourceTables
 
@@ -91,12 +90,10 @@ def product_hierarchy(
     products: DataFrame, subcategories: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """One row per product with its subcategory and category (inner joins,
-    exact ids). The two taxonomy tables are small fixed lookups, broadcast
-    after a checked row count."""
-    subs = broadcast_if_small(
-        subcategories.select("subcategory_id", "category_id", "subcategory_name")
-    )
-    cats = broadcast_if_small(categories.select("category_id", "category_name"))
+    exact ids). The taxonomy tables are a few dozen rows; Spark broadcasts
+    them from their measured size, and would shuffle-join them if they grew."""
+    subs = subcategories.select("subcategory_id", "category_id", "subcategory_name")
+    cats = categories.select("category_id", "category_name")
     return (
         products.select("product_id", "subcategory_id")
         .join(subs, "subcategory_id", "inner")
@@ -244,10 +241,8 @@ def order_line_detail(
     orders are included."""
     headers = order_headers.withColumnRenamed("ingested_at", "order_ingested_at")
     items = order_items.withColumnRenamed("ingested_at", "line_ingested_at")
-    subs = broadcast_if_small(
-        subcategories.select("subcategory_id", "category_id", "subcategory_name")
-    )
-    cats = broadcast_if_small(categories.select("category_id", "category_name"))
+    subs = subcategories.select("subcategory_id", "category_id", "subcategory_name")
+    cats = categories.select("category_id", "category_name")
     return (
         headers.join(items, "order_id", "inner")
         .join(products, "product_id", "inner")

@@ -71,11 +71,11 @@ class ParsedField:
 
 
 def _decimal_fits(text: Column, precision: int, scale: int) -> Column:
-    unsigned = F.regexp_replace(text, r"^[+-]", "")
-    int_part = F.regexp_replace(F.split(unsigned, r"\.").getItem(0), r"^0+", "")
-    frac = F.when(unsigned.contains("."), F.split(unsigned, r"\.").getItem(1)).otherwise(F.lit(""))
-    frac = F.regexp_replace(frac, r"0+$", "")
-    return (F.length(int_part) <= precision - scale) & (F.length(frac) <= scale)
+    """A plain decimal whose significant digits fit: at most ``precision -
+    scale`` digits before the dot (leading zeros aside) and ``scale`` after it
+    (trailing zeros aside)."""
+    pattern = rf"^[+-]?0*[0-9]{{0,{precision - scale}}}(\.[0-9]{{0,{scale}}}0*)?$"
+    return text.rlike(pattern)
 
 
 def parse_field(text: Column, col: Col) -> ParsedField:
@@ -102,11 +102,7 @@ def parse_field(text: Column, col: Col) -> ParsedField:
         well_formed = text.rlike(_DECIMAL)
         fits = _decimal_fits(text, col.precision, col.scale)
         parsed = text.try_cast(f"decimal({col.precision},{col.scale})")
-        error = (
-            F.when(~present, None)
-            .when(~well_formed, F.lit("type"))
-            .when(~fits | parsed.isNull(), F.lit("precision"))
-        )
+        error = F.when(~present, None).when(~well_formed, F.lit("type")).when(~fits, F.lit("precision"))
         return ParsedField(F.when(present & well_formed & fits, parsed), error)
     if kind == "timestamp":
         parsed = text.try_cast("timestamp")

@@ -21,9 +21,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Schemas of tables already read, keyed by path and modification time, so a
+# table is only inspected once per version instead of on every scan.
+_SCHEMAS: dict[tuple[str, int], object] = {}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan stored table ``name`` under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    fs, hpath = _fs(spark, path)
+    key = (path, int(fs.getFileStatus(hpath).getModificationTime()))
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
 
 
 class SourceTables:

@@ -39,7 +39,7 @@ def start_refunds_by_date(
     writer = (
         refunds_by_date(returns_stream)
         .writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, _id: replace_table(batch.coalesce(1), out_root, "refunds_by_date"))
+        .foreachBatch(lambda batch, _id: replace_table(batch.repartition(1), out_root, "refunds_by_date"))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
