@@ -296,6 +296,46 @@ def order_status_transitions(order_headers: DataFrame) -> DataFrame:
     )
 
 
+def delivery_times_by_governorate(
+    order_headers: DataFrame, shipments: DataFrame, addresses: DataFrame
+) -> DataFrame:
+    """Delivery lead time per ship-to governorate and carrier: shipments,
+    delivered shipments, mean and maximum days from ship to delivery (over
+    deliveries not dated before their shipment) and deliveries dated before
+    it. Shipments reach the governorate through their current order's
+    ship-to address; shipments of unknown orders or addresses drop out.
+
+    Shipments are summed per order and carrier first, so the address lookup
+    runs at order grain."""
+    lead = F.datediff("delivery_date", "ship_date")
+    delivered = F.col("delivery_date").isNotNull()
+    sane = delivered & (F.col("delivery_date") >= F.col("ship_date"))
+    per_order = shipments.groupBy("order_id", "carrier").agg(
+        F.count(F.lit(1)).alias("_shipments"),
+        F.count_if(delivered).alias("_delivered"),
+        F.sum(F.when(sane, lead)).alias("_lead_sum"),
+        F.count_if(sane).alias("_lead_n"),
+        F.max(F.when(sane, lead)).alias("_lead_max"),
+        F.count_if(delivered & (F.col("delivery_date") < F.col("ship_date"))).alias("_bad"),
+    )
+    orders = current_orders(order_headers).select("order_id", "ship_to_address_id")
+    places = addresses.dropDuplicates(["address_id"]).select(
+        F.col("address_id").alias("ship_to_address_id"), "governorate"
+    )
+    return (
+        per_order.join(orders, "order_id")
+        .join(places, "ship_to_address_id")
+        .groupBy("governorate", "carrier")
+        .agg(
+            F.sum("_shipments").cast("bigint").alias("shipments"),
+            F.sum("_delivered").cast("bigint").alias("delivered"),
+            (F.sum("_lead_sum") / F.sum("_lead_n")).cast("double").alias("avg_lead_days"),
+            F.max("_lead_max").cast("int").alias("max_lead_days"),
+            F.sum("_bad").cast("bigint").alias("bad_dates"),
+        )
+    )
+
+
 def analysis_summary(
     order_headers: DataFrame,
     order_items: DataFrame,
@@ -409,6 +449,11 @@ def order_status_transitions_job(spark, data_dir):
     return order_status_transitions(SourceTables(spark, data_dir).order_headers)
 
 
+def delivery_times_by_governorate_job(spark, data_dir):
+    t = SourceTables(spark, data_dir)
+    return delivery_times_by_governorate(t.order_headers, t.shipments, t.addresses)
+
+
 def analysis_run_job(spark, data_dir):
     return analysis_run(spark, data_dir, scratch_path(spark, "analysis"))
 
@@ -577,6 +622,22 @@ select from_status, to_status, count(distinct order_id) orders, count(*) transit
 from s where from_status is not null and from_status <> to_status group by 1, 2
 """
 
+DELIVERY_TIMES_BY_GOVERNORATE_SQL = (
+    "with "
+    + CURRENT_VERSIONS_SQL
+    + """,
+a as (select * from addresses qualify row_number() over (partition by address_id) = 1)
+select a.governorate, s.carrier, count(*) shipments, count(s.delivery_date) delivered,
+       avg(case when s.delivery_date >= s.ship_date then date_diff('day', s.ship_date, s.delivery_date) end)
+         avg_lead_days,
+       cast(max(case when s.delivery_date >= s.ship_date then date_diff('day', s.ship_date, s.delivery_date) end)
+            as integer) max_lead_days,
+       count(*) filter (where s.delivery_date < s.ship_date) bad_dates
+from shipments s join cur_orders o on s.order_id = o.order_id
+join a on o.ship_to_address_id = a.address_id
+group by a.governorate, s.carrier"""
+)
+
 ANALYSIS_RUN_SQL = (
     "with "
     + CURRENT_VERSIONS_SQL
