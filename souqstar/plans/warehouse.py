@@ -26,7 +26,6 @@ from souqstar.functions.status import status_is_not
 from souqstar.operators.keys import with_dense_key
 from souqstar.operators.spine import date_bounds, date_spine
 from souqstar.operators.versions import current_customers, current_lines, current_orders
-from souqstar.plans.sales import product_hierarchy
 from souqstar.schema import BUSINESS_KEYS, FACT_FOREIGN_KEYS, STAR_TABLES
 from souqstar.session import scratch_path
 from souqstar.sources.tables import SourceTables, path_exists, read_table, _rename
@@ -85,22 +84,27 @@ def dim_geo(addresses: DataFrame) -> DataFrame:
 def dim_product_members(
     products: DataFrame, subcategories: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """Products whose subcategory and category exist, with both names flattened in."""
-    names = product_hierarchy(products, subcategories, categories).select(
-        "product_id", "category_name", "subcategory_name"
-    )
-    return products.dropDuplicates(["product_id"]).join(names, "product_id", "inner").select(
-        "product_id",
-        "sku",
-        "product_name",
-        "brand",
-        "category_name",
-        "subcategory_name",
-        "list_price_egp",
-        "unit_cost_egp",
-        "is_fragile",
-        "warranty_months",
-        "seller_id",
+    """Products whose subcategory and category exist, with both names flattened
+    in (one scan of each table; the taxonomy is joined by size-based strategy)."""
+    subs = subcategories.select("subcategory_id", "category_id", "subcategory_name")
+    cats = categories.select("category_id", "category_name")
+    return (
+        products.dropDuplicates(["product_id"])
+        .join(subs, "subcategory_id", "inner")
+        .join(cats, "category_id", "inner")
+        .select(
+            "product_id",
+            "sku",
+            "product_name",
+            "brand",
+            "category_name",
+            "subcategory_name",
+            "list_price_egp",
+            "unit_cost_egp",
+            "is_fragile",
+            "warranty_months",
+            "seller_id",
+        )
     )
 
 
