@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from fixture import ROWS, T0, with_changes, write_tables
+from fixture import ROWS, T0, d, with_changes, write_tables
 from souqstar.plans import operations, quality, reports, sales, warehouse
 from souqstar.sources.tables import SourceTables
 
@@ -191,3 +191,40 @@ def test_operations_on_fixture(tables):
     assert pay == {"O2": "flag_without_payment", "O5": "flag_without_payment"}
     refunds = operations.refund_vs_line_value(tables.order_items, tables.item_returns).collect()
     assert [(r.order_item_id, r.refunded) for r in refunds] == []
+
+
+def test_order_upsert_is_idempotent_and_takes_late_rows(spark, tables, tmp_path):
+    from souqstar.plans import incremental
+
+    root = str(tmp_path)
+    later = T0 + dt.timedelta(days=400)
+    # A late extract of an old order and an exact repeat of an existing row.
+    batch_rows = [
+        ("O2", dt.date(2024, 2, 29), "C1", "A2", "App", "Cash", "Returned", True, later),
+        ROWS["order_headers"][0],
+    ]
+    batch = spark.createDataFrame(batch_rows, tables.order_headers.schema)
+    stored = incremental.table_full_refresh(tables.order_headers, root)
+    once = sorted(incremental.order_upsert(stored, batch, root).collect())
+    twice = sorted(incremental.order_upsert(incremental.read_table(spark, root, "current_orders"), batch, root).collect())
+    assert once == twice
+    assert {r.order_id: r.order_status for r in once}["O2"] == "Returned"
+    assert len(once) == 5
+
+
+def test_customer_history_merge_matches_full_build(spark, tables):
+    from souqstar.plans import incremental
+
+    t1, t2 = T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
+    more = [
+        ("C1", "Mona", "Adel", "F", "01000000009", "c1@example.com", d("2023-05-01"), True, 1990, "Consumer", t1),
+        ("C1", "Mona", "Adel", "F", "01000000009", "c1@example.com", d("2023-05-01"), False, 1990, "Consumer", t2),
+        ("C2", "عمر", "سامي", "M", "01000000002", "c2@example.com", d("2023-06-15"), False, 1985, None, t2),
+    ]
+    new_rows = spark.createDataFrame(more, tables.customers.schema)
+    history = incremental.customer_versions(tables.customers)
+    merged = sorted(incremental.merge_customer_history(history, new_rows).collect())
+    full = sorted(incremental.customer_versions(tables.customers.unionByName(new_rows)).collect())
+    assert merged == full
+    c1 = [r for r in full if r.customer_id == "C1"]
+    assert [(r.version, r.is_prime, r.is_current) for r in c1] == [(1, True, False), (2, False, True)]
