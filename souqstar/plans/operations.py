@@ -336,6 +336,57 @@ def delivery_times_by_governorate(
     )
 
 
+def seller_fulfilment_sla(
+    order_headers: DataFrame,
+    order_items: DataFrame,
+    products: DataFrame,
+    shipments: DataFrame,
+    ship_days: int = 2,
+    delivery_days: int = 7,
+) -> DataFrame:
+    """Per seller and month of order date, over delivered orders holding the
+    seller's products: orders, those whose first shipment left within
+    ``ship_days`` of the order, those fully delivered within
+    ``delivery_days``, and the share meeting both (12 places, half up).
+
+    An order counts for every seller with a current line in it. Shipments
+    are reduced to one row per order and sellers to one row per order and
+    seller before they meet, so nothing is joined at line grain."""
+    delivered = orders_delivered(order_headers).select("order_id", "order_date")
+    sellers = (
+        current_lines(order_items)
+        .select("order_id", "product_id")
+        .join(products.dropDuplicates(["product_id"]).select("product_id", "seller_id"), "product_id")
+        .select("order_id", "seller_id")
+        .distinct()
+    )
+    per_order = shipments.groupBy("order_id").agg(
+        F.min("ship_date").alias("_first_ship"),
+        F.max("delivery_date").alias("_last_delivery"),
+        (F.count(F.lit(1)) == F.count("delivery_date")).alias("_all_delivered"),
+    )
+    orders = delivered.join(per_order, "order_id", "left").select(
+        "order_id",
+        F.trunc("order_date", "month").alias("month"),
+        F.coalesce(F.datediff("_first_ship", "order_date") <= ship_days, F.lit(False)).alias("_shipped_on_time"),
+        F.coalesce(
+            F.col("_all_delivered") & (F.datediff("_last_delivery", "order_date") <= delivery_days), F.lit(False)
+        ).alias("_delivered_on_time"),
+    )
+    return (
+        orders.join(sellers, "order_id")
+        .groupBy("seller_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_orders"),
+            F.count_if("_shipped_on_time").alias("shipped_on_time"),
+            F.count_if("_delivered_on_time").alias("delivered_on_time"),
+            F.count_if(F.col("_shipped_on_time") & F.col("_delivered_on_time")).alias("_both"),
+        )
+        .withColumn("on_time_share", rounded_ratio(F.col("_both"), F.col("delivered_orders"), 24, 12))
+        .drop("_both")
+    )
+
+
 def analysis_summary(
     order_headers: DataFrame,
     order_items: DataFrame,
@@ -454,6 +505,11 @@ def delivery_times_by_governorate_job(spark, data_dir):
     return delivery_times_by_governorate(t.order_headers, t.shipments, t.addresses)
 
 
+def seller_fulfilment_sla_job(spark, data_dir):
+    t = SourceTables(spark, data_dir)
+    return seller_fulfilment_sla(t.order_headers, t.order_items, t.products, t.shipments)
+
+
 def analysis_run_job(spark, data_dir):
     return analysis_run(spark, data_dir, scratch_path(spark, "analysis"))
 
@@ -638,6 +694,29 @@ join a on o.ship_to_address_id = a.address_id
 group by a.governorate, s.carrier"""
 )
 
+SELLER_FULFILMENT_SLA_SQL = (
+    "with "
+    + CURRENT_VERSIONS_SQL
+    + """,
+d as (select order_id, order_date from cur_orders where lower(rtrim(order_status)) = 'delivered'),
+s as (select distinct l.order_id, p.seller_id from cur_lines l
+      join (select * from products qualify row_number() over (partition by product_id) = 1) p
+        on l.product_id = p.product_id),
+sh as (select order_id, min(ship_date) first_ship, max(delivery_date) last_delivery,
+              count(*) = count(delivery_date) all_delivered from shipments group by 1),
+o as (select d.order_id, date_trunc('month', d.order_date) m,
+             coalesce(date_diff('day', d.order_date, sh.first_ship) <= 2, false) ship_ok,
+             coalesce(sh.all_delivered and date_diff('day', d.order_date, sh.last_delivery) <= 7, false) deliver_ok
+      from d left join sh using (order_id)),
+g as (select s.seller_id, cast(o.m as date) m, count(*) delivered_orders,
+             count(*) filter (where ship_ok) shipped_on_time, count(*) filter (where deliver_ok) delivered_on_time,
+             count(*) filter (where ship_ok and deliver_ok) both_ok
+      from o join s using (order_id) group by 1, 2)
+select seller_id, m as "month", delivered_orders, shipped_on_time, delivered_on_time, """
+    + exact_count_ratio_sql("both_ok", "delivered_orders", 12)
+    + """ on_time_share from g"""
+)
+
 ANALYSIS_RUN_SQL = (
     "with "
     + CURRENT_VERSIONS_SQL
