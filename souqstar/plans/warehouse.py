@@ -27,7 +27,7 @@ from souqstar.operators.keys import with_dense_key
 from souqstar.operators.spine import date_bounds, date_spine
 from souqstar.operators.versions import current_customers, current_lines, current_orders
 from souqstar.schema import BUSINESS_KEYS, FACT_FOREIGN_KEYS, STAR_TABLES
-from souqstar.session import scratch_path
+from souqstar.session import run_concurrently, scratch_path
 from souqstar.sources.tables import SourceTables, path_exists, read_table, _rename
 
 STAR_NAMES = ("dim_date", "dim_customer", "dim_seller", "dim_geo", "dim_product", "fact_sales")
@@ -286,18 +286,24 @@ def _write(df: DataFrame, base: str, name: str, cluster_by: str | None = None) -
 def build_star(spark: SparkSession, t: SourceTables, stage: str) -> dict[str, DataFrame]:
     """Write the six star tables under ``stage`` and return them read back.
 
-    Dimensions are written and read back before the fact is built, so the
-    fact's keys come from what was stored. The fact is laid out by date
+    The five dimensions are independent and are built side by side; they are
+    written and read back before the fact is built, so the fact's keys come
+    from what was stored. The fact is laid out by date
     (range-partitioned and sorted on ``date_key``), which lets date filters
     skip files and row groups by their statistics."""
     orders = current_orders(t.order_headers)
-    star = {
-        "dim_date": _write(dim_date(orders), stage, "dim_date"),
-        "dim_customer": _write(dim_customer(t.customers), stage, "dim_customer"),
-        "dim_seller": _write(dim_seller(t.sellers), stage, "dim_seller"),
-        "dim_geo": _write(dim_geo(t.addresses), stage, "dim_geo"),
-        "dim_product": _write(dim_product(t.products, t.subcategories, t.categories), stage, "dim_product"),
-    }
+    star = run_concurrently(
+        {
+            "dim_date": lambda: _write(dim_date(orders), stage, "dim_date"),
+            "dim_customer": lambda: _write(dim_customer(t.customers), stage, "dim_customer"),
+            "dim_seller": lambda: _write(dim_seller(t.sellers), stage, "dim_seller"),
+            "dim_geo": lambda: _write(dim_geo(t.addresses), stage, "dim_geo"),
+            "dim_product": lambda: _write(
+                dim_product(t.products, t.subcategories, t.categories), stage, "dim_product"
+            ),
+        },
+        max_workers=5,
+    )
     fact = fact_sales(
         t.order_headers,
         t.order_items,

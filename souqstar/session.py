@@ -92,3 +92,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(local)
     _SHIPPED.add(app)
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark jobs from separate driver threads and return
+    their results by name.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    independent table loads or dimension builds share the cluster instead
+    of waiting for each other. The first failure is raised after all
+    submitted jobs have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

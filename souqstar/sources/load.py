@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from souqstar.operators.integrity import union_all
 from souqstar.plans.quality import fill_refunds, publish_quality_report
 from souqstar.schema import SOURCE_TABLE_NAMES, SOURCE_TABLES
+from souqstar.session import run_concurrently
 from souqstar.sources.psv import loaded_rows, parse_psv, rejected_fields
 from souqstar.sources.tables import SourceTables, read_table, replace_table
 
@@ -84,7 +85,8 @@ def source_load(
     paths: dict[str, str] | None = None,
     fail_on: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Load all twelve extracts into typed tables under ``out_root``.
+    """Load all twelve extracts into typed tables under ``out_root``; the
+    tables are loaded side by side as independent jobs.
 
     Rejected fields go to ``<out_root>/_quarantine/<table>.parquet`` with line number,
     column, reason and the raw line; missing refunds become ``fill``; the
@@ -92,8 +94,12 @@ def source_load(
     ``<out_root>/_reports/data_quality.parquet`` (raising when a check in ``fail_on``
     has violations). Returns the per-table counts."""
     paths = paths or {}
-    for table in SOURCE_TABLE_NAMES:
-        _load_one(spark, paths.get(table, extract_path(extract_dir, table)), table, out_root, fill)
+    run_concurrently(
+        {
+            table: (lambda t=table: _load_one(spark, paths.get(t, extract_path(extract_dir, t)), t, out_root, fill))
+            for table in SOURCE_TABLE_NAMES
+        }
+    )
     publish_quality_report(SourceTables(spark, out_root), f"{out_root.rstrip('/')}/_reports", fail_on)
     return load_counts(spark, out_root)
 
