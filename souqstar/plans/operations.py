@@ -212,7 +212,9 @@ def late_arriving_orders(order_headers: DataFrame, days: int = 7) -> DataFrame:
         F.min("ingested_at").alias("first_ingested_at"),
         F.min_by("order_date", "ingested_at").alias("order_date"),
     )
-    delay = F.datediff(F.to_date("first_ingested_at"), F.col("order_date"))
+    # The UTC calendar day of the landing instant, whatever the session time zone.
+    landed_on = F.date_from_unix_date(F.floor(F.unix_seconds("first_ingested_at") / 86400).cast("int"))
+    delay = F.datediff(landed_on, F.col("order_date"))
     return first.select(
         "order_id", "order_date", "first_ingested_at", delay.cast("int").alias("delay_days")
     ).where(F.col("delay_days") > days)
