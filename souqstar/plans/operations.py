@@ -389,6 +389,50 @@ def seller_fulfilment_sla(
     )
 
 
+def customer_lifetime_value(
+    order_headers: DataFrame, order_items: DataFrame, item_returns: DataFrame
+) -> DataFrame:
+    """Per customer and month of activity, counted from the month of the
+    customer's first sale (month 0): revenue of sales lines, refunds claimed
+    on those lines (repeated claims once, missing refunds as 0, booked in the
+    month of the order), net revenue, and the customer's cumulative net
+    revenue up to that month.
+
+    Lines and refunds are summed per order before anything else, and the
+    running total is a window per customer over that customer's active
+    months only."""
+    lines = sales_lines(order_headers, order_items, ("customer_id", "order_date"))
+    refunds = (
+        item_returns.dropDuplicates(["return_id"])
+        .groupBy("order_item_id")
+        .agg(F.sum(F.coalesce("refund_amount_egp", F.lit(0))).alias("_refund"))
+    )
+    per_order = (
+        lines.join(refunds, "order_item_id", "left")
+        .groupBy("customer_id", "order_id", "order_date")
+        .agg(
+            F.sum(line_revenue()).alias("_revenue"),
+            F.coalesce(F.sum("_refund"), F.lit(0)).alias("_refunds"),
+        )
+    )
+    monthly = per_order.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.sum("_revenue").cast("decimal(38,2)").alias("revenue_egp"),
+        F.sum("_refunds").cast("decimal(38,2)").alias("refunds_egp"),
+    )
+    by_customer = Window.partitionBy("customer_id")
+    running = by_customer.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    net = (F.col("revenue_egp") - F.col("refunds_egp")).cast("decimal(38,2)")
+    return monthly.select(
+        "customer_id",
+        F.months_between("month", F.min("month").over(by_customer)).cast("int").alias("months_since_first"),
+        "month",
+        "revenue_egp",
+        "refunds_egp",
+        net.alias("net_egp"),
+        F.sum(net).over(running).cast("decimal(38,2)").alias("cumulative_net_egp"),
+    )
+
+
 def analysis_summary(
     order_headers: DataFrame,
     order_items: DataFrame,
@@ -512,6 +556,11 @@ def seller_fulfilment_sla_job(spark, data_dir):
     return seller_fulfilment_sla(t.order_headers, t.order_items, t.products, t.shipments)
 
 
+def customer_lifetime_value_job(spark, data_dir):
+    t = SourceTables(spark, data_dir)
+    return customer_lifetime_value(t.order_headers, t.order_items, t.item_returns)
+
+
 def analysis_run_job(spark, data_dir):
     return analysis_run(spark, data_dir, scratch_path(spark, "analysis"))
 
@@ -719,6 +768,25 @@ select seller_id, m as "month", delivered_orders, shipped_on_time, delivered_on_
     + """ on_time_share from g"""
 )
 
+CUSTOMER_LIFETIME_VALUE_SQL = (
+    "with "
+    + CURRENT_VERSIONS_SQL
+    + """,
+r as (select order_item_id, sum(coalesce(refund_amount_egp, 0)) refund
+      from (select * from item_returns qualify row_number() over (partition by return_id) = 1) group by 1),
+m as (select s.customer_id, date_trunc('month', s.order_date) m,
+             cast(sum(s.quantity * s.unit_price_egp) as decimal(38,2)) revenue_egp,
+             cast(coalesce(sum(r.refund), 0) as decimal(38,2)) refunds_egp
+      from sale_lines s left join r using (order_item_id) group by 1, 2)
+select customer_id,
+       cast(date_diff('month', min(m) over (partition by customer_id), m) as integer) months_since_first,
+       cast(m as date) as "month", revenue_egp, refunds_egp,
+       cast(revenue_egp - refunds_egp as decimal(38,2)) net_egp,
+       cast(sum(revenue_egp - refunds_egp) over (partition by customer_id order by m
+            rows between unbounded preceding and current row) as decimal(38,2)) cumulative_net_egp
+from m"""
+)
+
 ANALYSIS_RUN_SQL = (
     "with "
     + CURRENT_VERSIONS_SQL
