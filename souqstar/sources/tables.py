@@ -110,3 +110,33 @@ def replace_table(
     stage = stage_table(df, root, name, partition_by)
     publish_staged(spark, stage, root, name)
     return read_table(spark, root, name)
+
+
+def replace_partitions(
+    spark: SparkSession,
+    content: DataFrame,
+    root: str,
+    name: str,
+    partition_col: str,
+    partitions: list,
+) -> None:
+    """Replace the listed partitions of table ``name`` (partitioned by
+    ``partition_col``) with ``content``, leaving every other partition as it
+    is. ``content`` holds the complete new rows of exactly those partitions;
+    a listed partition that ``content`` leaves empty is moved out.
+
+    The new partitions are written in one job to a staging folder and then
+    swapped in folder by folder (each old folder moves to
+    ``<root>/_previous/``), so a reader sees each partition whole."""
+    target = table_path(root, name)
+    if not path_exists(spark, target):
+        content.write.mode("errorifexists").partitionBy(partition_col).parquet(target)
+        return
+    stage = stage_table(content, root, name, partition_by=[partition_col])
+    for value in partitions:
+        folder = f"{partition_col}={value}"
+        old, new = f"{target}/{folder}", f"{stage}/{folder}"
+        if path_exists(spark, old):
+            _rename(spark, old, f"{root.rstrip('/')}/_previous/{name}-{uuid.uuid4().hex[:12]}/{folder}")
+        if path_exists(spark, new):
+            _rename(spark, new, old)

@@ -16,8 +16,9 @@ Two outputs are derived from a touched order's state:
   date, so late rows and orders turning cancelled adjust the right day.
 * fact snapshots: the order's complete set of current lines (or a marker that
   it has none that count). Each micro-batch replaces the touched orders' rows
-  in the stored fact; replaying a batch after a failure rewrites the same
-  rows, so nothing is lost or doubled.
+  in the stored fact, rewriting only the order months that hold them;
+  replaying a batch after a failure rewrites the same rows, so nothing is
+  lost or doubled.
 
 Per-order Python is a small fold over that order's few rows; everything
 else (joins to dimensions, sums, writes) runs as Spark DataFrame work.
@@ -39,7 +40,7 @@ from souqstar.plans.warehouse import dim_product_members, with_measures
 from souqstar.functions.dates import date_key
 from souqstar.operators.versions import current_customers
 from souqstar.session import ship_package
-from souqstar.sources.tables import SourceTables, path_exists, read_table, replace_table
+from souqstar.sources.tables import SourceTables, path_exists, replace_partitions
 
 EVENT_SCHEMA = (
     "kind string, order_id string, ingested_at timestamp, order_date date, customer_id string, "
@@ -263,16 +264,34 @@ def snapshot_fact_rows(t: SourceTables, snapshots: DataFrame) -> DataFrame:
 
 
 def upsert_fact_batch(t: SourceTables, fact_root: str, snapshots: DataFrame) -> None:
-    """Replace the touched orders' rows in the stored fact with their snapshots."""
+    """Replace the touched orders' rows in the stored fact with their snapshots.
+
+    The stored fact is partitioned by order month. Only the months that hold
+    a touched order, before or after the batch, are rewritten: updates land
+    mostly in recent months and a late row touches one old month, so a
+    micro-batch costs the size of those months, not of the whole fact."""
     spark = t.spark
     touched = snapshots.select("order_id").distinct()
-    fresh = snapshot_fact_rows(t, snapshots)
-    if path_exists(spark, f"{fact_root.rstrip('/')}/fact_lines.parquet"):
-        kept = read_table(spark, fact_root, "fact_lines").join(touched, "order_id", "left_anti")
-        merged = kept.unionByName(fresh.select(*kept.columns))
-    else:
-        merged = fresh
-    replace_table(merged.select(*FACT_LOAD_COLUMNS), fact_root, "fact_lines")
+    fresh = snapshot_fact_rows(t, snapshots).withColumn("order_month", (F.col("date_key") / 100).cast("int"))
+    fresh = fresh.select(*FACT_LOAD_COLUMNS, "order_month")
+    target = f"{fact_root.rstrip('/')}/fact_lines.parquet"
+    if not path_exists(spark, target):
+        replace_partitions(spark, fresh, fact_root, "fact_lines", "order_month", [])
+        return
+    stored = spark.read.schema(fresh.schema).parquet(target)
+    # Months holding touched orders now or after the batch; one small row per
+    # month, bounded by the calendar.
+    months = (
+        stored.select("order_id", "order_month")
+        .join(touched, "order_id", "left_semi")
+        .select("order_month")
+        .unionByName(fresh.select("order_month"))
+        .distinct()
+    )
+    month_list = [r.order_month for r in months.collect()]
+    kept = stored.where(F.col("order_month").isin(month_list)).join(touched, "order_id", "left_anti")
+    content = kept.select(*FACT_LOAD_COLUMNS, "order_month").unionByName(fresh)
+    replace_partitions(spark, content, fact_root, "fact_lines", "order_month", month_list)
 
 
 def start_fact_upsert(
@@ -283,7 +302,8 @@ def start_fact_upsert(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream keeping ``<fact_root>/fact_lines.parquet`` current."""
+    """Start the stream keeping ``<fact_root>/fact_lines.parquet`` current
+    (partitioned by ``order_month``, the order date's ``yyyyMM``)."""
     snapshots = _stateful(order_events(headers, lines), fact_snapshots, SNAPSHOT_SCHEMA)
     writer = (
         snapshots.writeStream.foreachBatch(lambda batch, _id: upsert_fact_batch(t, fact_root, batch))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fixture import ROWS, T0, with_changes, write_tables
 from souqstar.functions.money import line_revenue
-from souqstar.plans.incremental import fact_rows
+from souqstar.plans.incremental import FACT_LOAD_COLUMNS, fact_rows
 from souqstar.plans.sales import sales_lines
 from souqstar.schema import SOURCE_TABLES
 from souqstar.sources.tables import SourceTables, read_table
@@ -77,7 +77,9 @@ def test_fact_stream_matches_rebuild(spark, tmp_path):
     root, ck = str(tmp_path / "fact"), str(tmp_path / "ck")
     for _ in range(2):
         start_fact_upsert(t, headers, items, root, ck).awaitTermination()
-    got = sorted(read_table(spark, root, "fact_lines").collect())
+    stored = read_table(spark, root, "fact_lines")
+    assert "order_month" in stored.columns
+    got = sorted(stored.select(*FACT_LOAD_COLUMNS).collect())
     want = sorted(fact_rows(t, t.order_headers, t.order_items).collect())
     assert got == want
     assert "I1" not in {r.order_item_id for r in got}
