@@ -2,11 +2,12 @@
 date-clustered order layout, order upserts, incremental fact loads and a
 type-2 customer history.
 
-Parquet files are immutable, so a merge writes a new version of the table
-and publishes it with a rename (see :mod:`souqstar.sources.tables`). The
-merges recompute only the keys a batch touches: untouched rows are carried
-over with an anti join on the touched keys, touched keys are rebuilt from
-their stored rows plus the batch, and both parts are written together.
+Parquet files are immutable, so a merge writes new files and publishes them
+with renames (see :mod:`souqstar.sources.tables`). The merges recompute only
+the keys a batch touches: touched keys are rebuilt from their stored rows
+plus the batch. Tables that take merges are partitioned by order month, and
+a merge rewrites only the months that hold a touched key, carrying over
+their untouched rows with an anti join; other months are not read.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from souqstar.operators.versions import current_lines, current_orders, latest_ve
 from souqstar.plans.sales import CURRENT_VERSIONS_SQL, ORDER_COLUMNS
 from souqstar.plans.warehouse import FACT_ROWS_SQL, sales_facts
 from souqstar.session import scratch_path
-from souqstar.sources.tables import SourceTables, read_table, replace_table
+from souqstar.sources.tables import SourceTables, path_exists, read_table, replace_partitions, replace_table
 
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 
@@ -46,6 +47,14 @@ TRACKED_CUSTOMER_ATTRIBUTES = ("gender", "segment", "signup_date", "is_prime", "
 # ---------------------------------------------------------------------------
 
 
+def store_current_orders(order_headers: DataFrame, root: str, name: str = "current_orders") -> DataFrame:
+    """Store the current orders as table ``name`` partitioned by order month,
+    the layout :func:`order_upsert` merges into."""
+    current = current_orders(order_headers).select(*ORDER_COLUMNS).withColumn("order_month", order_month())
+    touched = current.select("order_id").limit(0)
+    return merge_into_months(order_headers.sparkSession, root, name, current, touched, "order_id", ORDER_COLUMNS)
+
+
 def table_full_refresh(order_headers: DataFrame, root: str, name: str = "current_orders") -> DataFrame:
     """Replace stored table ``name`` under ``root`` with the current orders
     and return it read back; the folder is created when absent."""
@@ -98,11 +107,65 @@ def merge_latest(stored: DataFrame, batch: DataFrame, key: str, order_col: str)
     return untouched.unionByName(latest_version(candidates, key, order_col)).select(*stored.columns)
 
 
+def order_month(col: str = "order_date"):
+    """``yyyyMM`` of a date, the partition key of month-partitioned tables."""
+    return (F.year(col) * 100 + F.month(col)).cast("int")
+
+
+def merge_into_months(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    merged_touched: DataFrame,
+    touched: DataFrame,
+    key: str,
+    columns: list[str],
+) -> DataFrame:
+    """Write ``merged_touched`` (the new rows of the ``touched`` keys, with an
+    ``order_month`` column) into table ``name`` partitioned by order month,
+    rewriting only the months that held or now hold a touched key. Returns
+    the stored table without the partition column."""
+    target = f"{root.rstrip('/')}/{name}.parquet"
+    schema = merged_touched.select(*columns, "order_month").schema
+    if not path_exists(spark, target):
+        replace_partitions(
+            spark, merged_touched.select(*columns, "order_month"), root, name, "order_month", [], cluster_by=key
+        )
+        return spark.read.schema(schema).parquet(target).select(*columns)
+    stored = spark.read.schema(schema).parquet(target)
+    # Both are read several times below (months to rewrite, rows to keep, new
+    # rows); checkpointing computes them once and fixes them against a lost
+    # executor. They hold only the touched keys.
+    merged_touched = merged_touched.checkpoint(eager=True)
+    touched = touched.checkpoint(eager=True)
+    months = (
+        stored.select(key, "order_month")
+        .join(touched, key, "left_semi")
+        .select("order_month")
+        .unionByName(merged_touched.select("order_month"))
+        .distinct()
+    )
+    month_list = [r.order_month for r in months.collect()]
+    kept = stored.where(F.col("order_month").isin(month_list)).join(touched, key, "left_anti")
+    content = kept.select(*columns, "order_month").unionByName(merged_touched.select(*columns, "order_month"))
+    replace_partitions(spark, content, root, name, "order_month", month_list, cluster_by=key)
+    return spark.read.schema(schema).parquet(target).select(*columns)
+
+
 def order_upsert(stored: DataFrame, batch: DataFrame, root: str, name: str = "current_orders") -> DataFrame:
-    """Merge a batch of order header rows into stored table ``name`` under
-    ``root`` by order id (latest ``ingested_at`` wins) and return it."""
-    merged = merge_latest(stored.select(*ORDER_COLUMNS), batch.select(*ORDER_COLUMNS), "order_id", "ingested_at")
-    return replace_table(merged, root, name)
+    """Merge a batch of order header rows into table ``name`` under ``root``
+    (stored by :func:`store_current_orders`) by order id, the latest
+    ``ingested_at`` winning, and return it.
+
+    The table is partitioned by order month; only months holding an order of
+    the batch (before or after the merge) are rewritten, so a late row of an
+    old order rewrites its own month, not the whole table."""
+    spark = batch.sparkSession
+    batch = batch.select(*ORDER_COLUMNS)
+    touched = batch.select("order_id").distinct()
+    candidates = stored.select(*ORDER_COLUMNS).join(touched, "order_id", "left_semi").unionByName(batch)
+    merged = latest_version(candidates, "order_id", "ingested_at").withColumn("order_month", order_month())
+    return merge_into_months(spark, root, name, merged, touched, "order_id", ORDER_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -142,6 +205,17 @@ class _TablesWith(SourceTables):
         return super().__getitem__(name)
 
 
+def touched_orders(stored_fact: DataFrame, new_headers: DataFrame, new_items: DataFrame) -> DataFrame:
+    """Orders whose fact rows may change: those of the new header and line
+    rows, and those whose stored lines have a new version (a line may move)."""
+    return (
+        new_headers.select("order_id")
+        .unionByName(new_items.select("order_id"))
+        .unionByName(stored_fact.join(new_items.select("order_item_id"), "order_item_id", "left_semi").select("order_id"))
+        .distinct()
+    )
+
+
 def apply_fact_changes(
     t: SourceTables,
     stored_fact: DataFrame,
@@ -154,12 +228,7 @@ def apply_fact_changes(
     are rebuilt from all their source rows; the fact rows of every other order
     are kept. An order that became cancelled loses its lines, a corrected line
     replaces its old version, and new lines are inserted."""
-    touched = (
-        new_headers.select("order_id")
-        .unionByName(new_items.select("order_id"))
-        .unionByName(stored_fact.join(new_items.select("order_item_id"), "order_item_id", "left_semi").select("order_id"))
-        .distinct()
-    )
+    touched = touched_orders(stored_fact, new_headers, new_items)
     headers = t.order_headers.join(touched, "order_id", "left_semi")
     items = t.order_items.join(touched, "order_id", "left_semi")
     rebuilt = fact_rows(t, headers, items)
@@ -168,20 +237,25 @@ def apply_fact_changes(
 
 
 def fact_incremental_load(spark: SparkSession, data_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the fact from rows ingested up to ``cutoff``, store it, apply the
-    later rows and store the result (which equals a full rebuild)."""
+    """Build the fact from rows ingested up to ``cutoff``, store it partitioned
+    by order month, apply the later rows and return the stored result (which
+    equals a full rebuild). Only months holding a touched order are
+    rewritten."""
     t = SourceTables(spark, data_dir)
     ts = F.to_timestamp(F.lit(cutoff))
-    early_headers = t.order_headers.where(F.col("ingested_at") <= ts)
-    early_items = t.order_items.where(F.col("ingested_at") <= ts)
-    stored = replace_table(fact_rows(t, early_headers, early_items), root, "fact_lines")
-    merged = apply_fact_changes(
+    early = fact_rows(
+        t, t.order_headers.where(F.col("ingested_at") <= ts), t.order_items.where(F.col("ingested_at") <= ts)
+    ).withColumn("order_month", (F.col("date_key") / 100).cast("int"))
+    stored = merge_into_months(spark, root, "fact_lines", early, early.select("order_id").limit(0), "order_id", FACT_LOAD_COLUMNS)
+    new_headers = t.order_headers.where(F.col("ingested_at") > ts)
+    new_items = t.order_items.where(F.col("ingested_at") > ts)
+    touched = touched_orders(stored, new_headers, new_items)
+    rebuilt = fact_rows(
         t,
-        stored,
-        t.order_headers.where(F.col("ingested_at") > ts),
-        t.order_items.where(F.col("ingested_at") > ts),
-    )
-    return replace_table(merged, root, "fact_lines")
+        t.order_headers.join(touched, "order_id", "left_semi"),
+        t.order_items.join(touched, "order_id", "left_semi"),
+    ).withColumn("order_month", (F.col("date_key") / 100).cast("int"))
+    return merge_into_months(spark, root, "fact_lines", rebuilt, touched, "order_id", FACT_LOAD_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -257,7 +331,7 @@ def order_upsert_job(spark, data_dir, cutoff: str = DEFAULT_CUTOFF):
     headers = SourceTables(spark, data_dir).order_headers
     ts = F.to_timestamp(F.lit(cutoff))
     root = scratch_path(spark, "upsert")
-    stored = table_full_refresh(headers.where(F.col("ingested_at") <= ts), root)
+    stored = store_current_orders(headers.where(F.col("ingested_at") <= ts), root)
     return order_upsert(stored, headers.where(F.col("ingested_at") > ts), root)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from souqstar.schema import SOURCE_TABLES
 
@@ -119,6 +120,7 @@ def replace_partitions(
     name: str,
     partition_col: str,
     partitions: list,
+    cluster_by: str | None = None,
 ) -> None:
     """Replace the listed partitions of table ``name`` (partitioned by
     ``partition_col``) with ``content``, leaving every other partition as it
@@ -127,7 +129,12 @@ def replace_partitions(
 
     The new partitions are written in one job to a staging folder and then
     swapped in folder by folder (each old folder moves to
-    ``<root>/_previous/``), so a reader sees each partition whole."""
+    ``<root>/_previous/``), so a reader sees each partition whole. With
+    ``cluster_by``, rows are range-partitioned on the partition column and
+    that key first, so each task writes into one or two partitions and a
+    large partition is spread over many tasks."""
+    if cluster_by:
+        content = content.repartitionByRange(F.col(partition_col), F.col(cluster_by))
     target = table_path(root, name)
     if not path_exists(spark, target):
         content.write.mode("errorifexists").partitionBy(partition_col).parquet(target)

@@ -271,12 +271,22 @@ def upsert_fact_batch(t: SourceTables, fact_root: str, snapshots: DataFrame) ->
     mostly in recent months and a late row touches one old month, so a
     micro-batch costs the size of those months, not of the whole fact."""
     spark = t.spark
+    # The batch is read several times; persisting it keeps the state function
+    # from running again for each read.
+    snapshots = snapshots.persist()
+    try:
+        _upsert_snapshots(t, spark, fact_root, snapshots)
+    finally:
+        snapshots.unpersist()
+
+
+def _upsert_snapshots(t: SourceTables, spark, fact_root: str, snapshots: DataFrame) -> None:
     touched = snapshots.select("order_id").distinct()
     fresh = snapshot_fact_rows(t, snapshots).withColumn("order_month", (F.col("date_key") / 100).cast("int"))
     fresh = fresh.select(*FACT_LOAD_COLUMNS, "order_month")
     target = f"{fact_root.rstrip('/')}/fact_lines.parquet"
     if not path_exists(spark, target):
-        replace_partitions(spark, fresh, fact_root, "fact_lines", "order_month", [])
+        replace_partitions(spark, fresh, fact_root, "fact_lines", "order_month", [], cluster_by="order_id")
         return
     stored = spark.read.schema(fresh.schema).parquet(target)
     # Months holding touched orders now or after the batch; one small row per
@@ -291,7 +301,7 @@ def upsert_fact_batch(t: SourceTables, fact_root: str, snapshots: DataFrame) ->
     month_list = [r.order_month for r in months.collect()]
     kept = stored.where(F.col("order_month").isin(month_list)).join(touched, "order_id", "left_anti")
     content = kept.select(*FACT_LOAD_COLUMNS, "order_month").unionByName(fresh)
-    replace_partitions(spark, content, fact_root, "fact_lines", "order_month", month_list)
+    replace_partitions(spark, content, fact_root, "fact_lines", "order_month", month_list, cluster_by="order_id")
 
 
 def start_fact_upsert(

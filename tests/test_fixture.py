@@ -204,9 +204,10 @@ def test_order_upsert_is_idempotent_and_takes_late_rows(spark, tables, tmp_path)
         ROWS["order_headers"][0],
     ]
     batch = spark.createDataFrame(batch_rows, tables.order_headers.schema)
-    stored = incremental.table_full_refresh(tables.order_headers, root)
+    stored = incremental.store_current_orders(tables.order_headers, root)
     once = sorted(incremental.order_upsert(stored, batch, root).collect())
-    twice = sorted(incremental.order_upsert(incremental.read_table(spark, root, "current_orders"), batch, root).collect())
+    again = incremental.read_table(spark, root, "current_orders").select(*incremental.ORDER_COLUMNS)
+    twice = sorted(incremental.order_upsert(again, batch, root).collect())
     assert once == twice
     assert {r.order_id: r.order_status for r in once}["O2"] == "Returned"
     assert len(once) == 5
