@@ -42,11 +42,6 @@ from souqstar.operators.versions import current_customers
 from souqstar.session import ship_package
 from souqstar.sources.tables import SourceTables, path_exists, replace_partitions
 
-EVENT_SCHEMA = (
-    "kind string, order_id string, ingested_at timestamp, order_date date, customer_id string, "
-    "ship_to_address_id string, order_status string, order_item_id string, product_id string, "
-    "quantity int, unit_price_cents long"
-)
 STATE_SCHEMA = "header string, lines string"
 DELTA_SCHEMA = "order_date date, gmv_cents long, orders long"
 SNAPSHOT_SCHEMA = (
