@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
+import pathlib
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -66,32 +69,26 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 
-    Jobs that run Python on executors (pandas state functions) refer to
-    functions of this package; the package is zipped into the shared work
-    folder once per application and added with ``addPyFile``, which is how
-    job code reaches every executor of a cluster."""
-    import os
-    import zipfile
-
+    Jobs that run Python on executors refer to functions of this package. Once
+    per application the package is zipped into the shared work folder, whatever
+    file system that is on, and added with ``addPyFile``."""
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    package = pathlib.Path(__file__).resolve().parent
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package.rglob("*.py")):
+            archive.write(file, file.relative_to(package.parent))
     target = scratch_path(spark, "pyfiles") + "/souqstar.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        # On a cluster the package is shipped with spark-submit --py-files.
-        return
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(local)
-    _SHIPPED.add(app)
+    path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path)
+    try:
+        stream.write(content.getvalue())
+    finally:
+        stream.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
 
 
 def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
