@@ -1,12 +1,12 @@
 """Connected components of a bipartite graph of entities and shared links.
 
 Entities (say customer ids) are connected when they share a link value (an
-email, a phone). Each entity starts labelled with its own id; every round
-gives each link the smallest label among its entities, then gives each
-entity the smallest label among its links. Labels only decrease, and when a
-round changes nothing every entity carries the smallest id of its component.
-Labels strictly decrease until then, so the loop ends after at most as many
-rounds as the longest chain of links, without any cap.
+email, a phone). Each entity starts labelled with its own id. Every round gives
+each link the smallest label among its entities, gives each entity the smallest
+label among its links, and then replaces each label by the label of the entity
+it names. Labels only decrease, and when a round changes nothing every entity
+carries the smallest id of its component. Following labels doubles the distance
+that a label covers per round, so even a long chain needs few rounds.
 
 No pairs are ever formed inside a link group: a link shared by a third of all
 entities costs one ``min`` aggregate (combined map-side) and a join that
@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def connected_components(
     entities: DataFrame,
     links: DataFrame,
@@ -32,19 +33,22 @@ def connected_components(
     (rows ``(entity_col, link_col)``)."""
     edges = links.select(F.col(entity_col).alias("_e"), F.col(link_col).alias("_l")).distinct()
     edges = edges.checkpoint(eager=True)
-    labels = entities.select(F.col(entity_col).alias("_e"), F.col(entity_col).alias("component")).checkpoint(
-        eager=True
-    )
+    labels = entities.select(F.col(entity_col).alias("_e"), F.col(entity_col).alias("component")).distinct()
+    labels = labels.checkpoint(eager=True)
     while True:
         link_labels = edges.join(labels, "_e").groupBy("_l").agg(F.min("component").alias("_via"))
         offered = edges.join(link_labels, "_l").groupBy("_e").agg(F.min("_via").alias("_via"))
-        updated = labels.join(offered, "_e", "left").select(
+        lowered = labels.join(offered, "_e", "left").select(
+            "_e", F.col("component").alias("_old"), F.least("component", "_via").alias("_new")
+        )
+        # The label before this round of the entity that the new label names.
+        named = labels.select(F.col("_e").alias("_new"), F.col("component").alias("_further"))
+        updated = lowered.join(named, "_new", "left").select(
             "_e",
-            F.least(F.col("component"), F.coalesce(F.col("_via"), F.col("component"))).alias("component"),
-            (F.col("_via") < F.col("component")).alias("_changed"),
+            F.least("_new", "_further").alias("component"),
+            (F.least("_new", "_further") < F.col("_old")).alias("_changed"),
         )
         updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
-        if changed == 0:
+        if updated.where("_changed").isEmpty():
             return labels.select(F.col("_e").alias(entity_col), "component")
