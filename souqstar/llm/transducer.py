@@ -8,12 +8,13 @@ that made them (``Vocabulary.follows``). That is a condition on neighbours, so
 a finite automaton can check it while it reads bytes.
 
 Read as a nondeterministic automaton, it guesses at each byte whether a token
-ends there. ``Transducer`` follows all guesses at once. A state is the set of
-guesses still open, each with the output it has not yet shared with the others;
-as soon as all open guesses agree on a token, the transition emits it. A token
-is at most as long as the longest one of the vocabulary, so a guess is settled
-after that many bytes. States and transitions are made when a text first needs
-them, and kept for later texts.
+begins there, and follows all guesses that are still the start of some token.
+The longest of them fixes the others, which are its suffixes. So a state of the
+deterministic automaton is that longest guess and, for each place in it, the
+last token of the encoding up to there. A transition puts out the last token of
+the encoding up to the new byte. It is final once no guess reaches back before
+its end, which takes at most as many bytes as the longest token has. States and
+transitions are made when a text first needs them, and kept for later texts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from __future__ import annotations
 import base64
 import json
 import re
-from os.path import commonprefix
 
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -44,18 +44,23 @@ class Vocabulary:
         self._pairs = pairs
         self._parts: dict[int, tuple[int, int, int] | None] = {}
         self._follows: dict[tuple[int, int], bool] = {}
-        self.trie: dict[int, int] = {}
-        self.ends: list[int | None] = [None]
-        self.inner: list[bool] = [True]
+        # The starts of all tokens as a tree. Node 0 is the empty one.
+        self._trie: dict[int, int] = {}
+        self._above, self._tokens, self._inner, self.depth = [0], [None], [True], [0]
         for data, token in self.ids.items():
             node = 0
             for byte in data:
-                self.inner[node] = True
-                node = self.trie.setdefault(node << 8 | byte, len(self.ends))
-                if node == len(self.ends):
-                    self.ends.append(None)
-                    self.inner.append(False)
-            self.ends[node] = token
+                self._inner[node] = True
+                below = self._trie.setdefault(node << 8 | byte, len(self.depth))
+                if below == len(self.depth):
+                    self._above.append(node << 8 | byte)
+                    self._tokens.append(None)
+                    self._inner.append(False)
+                    self.depth.append(self.depth[node] + 1)
+                node = below
+            self._tokens[node] = token
+        self._suffix: dict[int, int] = {0: 0}
+        self._ending: dict[int, tuple[int, ...]] = {0: ()}
 
     @classmethod
     def from_ranks(cls, path: str) -> Vocabulary:
@@ -75,6 +80,32 @@ class Vocabulary:
         tokens = {i: bytes(byte_of[c] for c in s) for s, i in ids.items() if s in made or len(s) == 1 and s in byte_of}
         return cls(tokens, {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)})
 
+    def suffix(self, node: int) -> int:
+        """The longest proper suffix of a node that is a node too."""
+        if node not in self._suffix:
+            above, byte = self._above[node] >> 8, self._above[node] & 255
+            self._suffix[node] = self.step(self.suffix(above), byte) if above else 0
+        return self._suffix[node]
+
+    def step(self, node: int, byte: int) -> int:
+        """The longest suffix of a node and one more byte that is a node."""
+        while (below := self._trie.get(node << 8 | byte)) is None:
+            node = self.suffix(node)
+        return below
+
+    def open(self, node: int) -> int:
+        """The longest suffix of a node from which a token can go on."""
+        while not self._inner[node]:
+            node = self.suffix(node)
+        return node
+
+    def ending(self, node: int) -> tuple[int, ...]:
+        """The tokens that are suffixes of a node, the longest first."""
+        if node not in self._ending:
+            own = self._tokens[node]
+            self._ending[node] = (() if own is None else (own,)) + self.ending(self.suffix(node))
+        return self._ending[node]
+
     def rank(self, a: int, b: int) -> int | None:
         if self._pairs is None:
             return self.ids.get(self.tokens[a] + self.tokens[b])
@@ -134,95 +165,91 @@ def _byte_characters() -> list[str]:
 
 
 class Transducer:
-    """Emits the tokens of one word at a time."""
+    """Puts out the tokens of one word at a time."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.lengths = {token: len(data) for token, data in vocabulary.tokens.items()}
         self._restart()
 
-    # What a guess has put out, and how outputs of several guesses share a start.
-    def _empty(self):
-        return ()
-
-    def _add(self, output, token: int):
-        return (*output, token)
-
-    def _shared(self, outputs: list):
-        return commonprefix(outputs)
-
-    def _less(self, output, shared):
-        return output[len(shared) :]
-
-    def _total(self):
-        return []
-
     def _restart(self) -> None:
-        # A guess: node of the token begun, last token before it, output not yet emitted.
-        first = ((0, None, self._empty()),)
+        first = 0, self._before(None)
         self._states, self._numbers, self._moves = [first], {first: 0}, {}
-        self._final = [self._empty()]
 
-    def run(self, word: bytes):
+    # What a state knows of a place: here, the last token before it.
+    def _before(self, token: int | None) -> tuple:
+        return (token,)
+
+    def run(self, word: bytes) -> list[int]:
         """The tokens of ``word``, which must not be cut further by the split pattern."""
+        last = [0]
+        for _, token in self._steps(word):
+            last.append(token)
+        # Of the tokens put out, those count that end where the next one begins.
+        tokens, end = [], len(word)
+        while end:
+            tokens.append(last[end])
+            end -= self.lengths[last[end]]
+        return tokens[::-1]
+
+    def _steps(self, word: bytes):
         if len(self._states) > MAX_STATES:
             self._restart()
-        state, total, moves = 0, self._total(), self._moves
+        state, moves = 0, self._moves
         for byte in word:
             move = moves.get(state << 8 | byte)
             if move is None:
-                move = self._move(state, byte)
-            state, emitted = move
-            if emitted:
-                total += emitted
-        total += self._final[state]
-        return total
-
-    def _move(self, state: int, byte: int):
+                move = moves[state << 8 | byte] = self._move(state, byte)
+            state = move[0]
+            yield move
+
+    def _next(self, state: int, byte: int) -> tuple[int, tuple, int, int]:
+        """Longest guess after ``byte``, what is known of the places before, the new
+        last token, and the position of the place where it begins."""
         words = self.vocabulary
-        guesses, ended = [], None
-        for node, last, output in self._states[state]:
-            node = words.trie.get(node << 8 | byte)
-            if node is None:
-                continue
-            token = words.ends[node]
-            if token is not None and ended is None and words.follows(last, token):
-                ended = (0, token, self._add(output, token))
-            if words.inner[node]:
-                guesses.append((node, last, output))
-        guesses.append(ended)
-        after, shared = tuple(guesses), self._empty()
-        if guesses[0][2]:  # the oldest guess has put out the least
-            shared = self._shared([output for *_, output in guesses])
-            after = tuple((node, last, self._less(output, shared)) for node, last, output in guesses)
-        number = self._numbers.get(after)
-        if number is None:
-            number = self._numbers[after] = len(self._states)
+        guess, places = self._states[state]
+        guess = words.step(guess, byte)
+        for token in words.ending(guess):
+            begin = len(places) - self.lengths[token]
+            if words.follows(self._last(places[begin]), token):
+                return words.open(guess), places, token, begin
+        raise ValueError("the vocabulary lacks single bytes")
+
+    def _last(self, place) -> int | None:
+        return place
+
+    def _number(self, guess: int, places: tuple) -> int:
+        after = guess, places[-1 - self.vocabulary.depth[guess] :]
+        number = self._numbers.setdefault(after, len(self._states))
+        if number == len(self._states):
             self._states.append(after)
-            self._final.append(after[-1][2])
-        self._moves[state << 8 | byte] = number, shared
-        return number, shared
+        return number
 
+    def _move(self, state: int, byte: int) -> tuple[int, int]:
+        guess, places, token, _ = self._next(state, byte)
+        return self._number(guess, places + (token,)), token
 
-class CountingTransducer(Transducer):
-    """The same automaton with the number of emitted tokens on each transition.
 
-    Guesses that differ only in which tokens they put out fall together, so it
-    has fewer states."""
-
-    def _empty(self):
-        return 0
+class CountingTransducer(Transducer):
+    """The same automaton with counts on its transitions: by how much the number of
+    tokens grows with a byte (or shrinks, where the byte lets tokens join)."""
 
-    def _add(self, output, token: int):
-        return output + 1
+    # A place also has the number of tokens up to it, less that up to the last place.
+    def _before(self, token: int | None) -> tuple:
+        return ((token, 0),)
 
-    def _shared(self, outputs: list):
-        return min(outputs)
+    def _last(self, place) -> int | None:
+        return place[0]
 
-    def _less(self, output, shared):
-        return output - shared
+    def run(self, word: bytes) -> int:
+        return sum(more for _, more in self._steps(word))
 
-    def _total(self):
-        return 0
+    def _move(self, state: int, byte: int) -> tuple[int, int]:
+        guess, places, token, begin = self._next(state, byte)
+        more = places[begin][1] + 1
+        if more:
+            places = tuple((last, count - more) for last, count in places)
+        return self._number(guess, (*places, (token, 0))), more
 
 
 # White space as the split pattern knows it.
@@ -240,4 +267,6 @@ def split_words(part: str) -> list[bytes]:
     """The words of ``part`` by the split pattern, in UTF-8. The pattern runs in
     the tokenizers library, whose letters and digits are those of the Unicode
     version that the vocabularies' own encoders use."""
+    if part[1:].isalpha() and (part[0] == " " or part[0].isalpha()):
+        return [part.encode()]
     return [part[a:b].encode() for _, (a, b) in _byte_level.pre_tokenize_str(part)]
