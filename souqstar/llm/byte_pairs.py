@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from souqstar.llm.texts import map_texts, read_documents
 from souqstar.llm.transducer import Transducer, Vocabulary, cut_text, split_words
 
-# Words whose ids are kept; about 100 MB.
-MAX_WORDS = 300_000
+# Words whose ids are kept; about 250 MB.
+MAX_WORDS = 1_000_000
 # Tokens decoded at once.
 DECODED = 4096
 
@@ -76,15 +76,11 @@ class Utf8Stream:
         return rest.decode("utf-8", "replace")
 
 
-def decode_stream(vocabulary: Vocabulary, ids: Iterable[int]) -> Iterator[str]:
+def decode_stream(vocabulary: Vocabulary, ids: Sequence[int]) -> Iterator[str]:
     """The text of ``ids`` piece by piece. Joined, the pieces are the whole text."""
-    stream, waiting = Utf8Stream(), []
-    for token in ids:
-        waiting.append(vocabulary.tokens[token])
-        if len(waiting) == DECODED:
-            yield stream.feed(b"".join(waiting))
-            waiting.clear()
-    yield stream.feed(b"".join(waiting))
+    stream, data = Utf8Stream(), vocabulary.tokens.__getitem__
+    for start in range(0, len(ids), DECODED):
+        yield stream.feed(b"".join(map(data, ids[start : start + DECODED])))
     yield stream.close()
 
 

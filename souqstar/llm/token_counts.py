@@ -26,7 +26,7 @@ from souqstar.llm.texts import map_texts, read_documents
 from souqstar.llm.transducer import CountingTransducer, Vocabulary, cut_text, split_words
 
 CHUNK = 1 << 15
-MAX_WORDS = 500_000
+MAX_WORDS = 1_000_000
 
 
 class ChunkMap(NamedTuple):

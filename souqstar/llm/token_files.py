@@ -51,7 +51,7 @@ SAMPLE_ROWS = 2000
 SAMPLE_IDS = 2048
 DICTIONARY_SIZE = 64 << 10
 
-MAX_WORDS = 300_000
+MAX_WORDS = 1_000_000
 _NULL = -(1 << 63)
 
 
@@ -94,7 +94,10 @@ def _write(folder: str, tokenizer_path: str, dictionary: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
         name = f"{uuid.uuid4().hex}.tokens"
-        packer = zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(dictionary))
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        if dictionary:
+            shared.precompute_compress(LEVEL)  # else every document loads it anew
+        packer = zstandard.ZstdCompressor(LEVEL, shared)
         coder, end, index, total, out = word_ids(tokenizer_path), array("I", [END]).tobytes(), [], 0, None
         for batch in batches:
             for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):

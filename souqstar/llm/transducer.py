@@ -26,8 +26,8 @@ import re
 from tokenizers.pre_tokenizers import ByteLevel
 
 # States kept before a transducer starts afresh; a state and its transitions
-# take about 1 KB.
-MAX_STATES = 100_000
+# take about half a KB.
+MAX_STATES = 200_000
 
 _NEVER = 1 << 60
 
@@ -182,9 +182,7 @@ class Transducer:
 
     def run(self, word: bytes) -> list[int]:
         """The tokens of ``word``, which must not be cut further by the split pattern."""
-        last = [0]
-        for _, token in self._steps(word):
-            last.append(token)
+        last = [0, *(token for _, token in self._moves_over(word))]
         # Of the tokens put out, those count that end where the next one begins.
         tokens, end = [], len(word)
         while end:
@@ -192,16 +190,19 @@ class Transducer:
             end -= self.lengths[last[end]]
         return tokens[::-1]
 
-    def _steps(self, word: bytes):
+    def _moves_over(self, word: bytes) -> list[tuple[int, int]]:
         if len(self._states) > MAX_STATES:
             self._restart()
-        state, moves = 0, self._moves
+        state, moves, made = 0, self._moves, []
         for byte in word:
-            move = moves.get(state << 8 | byte)
-            if move is None:
-                move = moves[state << 8 | byte] = self._move(state, byte)
+            key = state << 8 | byte
+            if key in moves:
+                move = moves[key]
+            else:
+                move = moves[key] = self._move(state, byte)
             state = move[0]
-            yield move
+            made.append(move)
+        return made
 
     def _next(self, state: int, byte: int) -> tuple[int, tuple, int, int]:
         """Longest guess after ``byte``, what is known of the places before, the new
@@ -242,7 +243,7 @@ class CountingTransducer(Transducer):
         return place[0]
 
     def run(self, word: bytes) -> int:
-        return sum(more for _, more in self._steps(word))
+        return sum(more for _, more in self._moves_over(word))
 
     def _move(self, state: int, byte: int) -> tuple[int, int]:
         guess, places, token, begin = self._next(state, byte)
