@@ -20,5 +20,5 @@ def normalized_phone(col: Column | str = "phone") -> Column:
     c = F.col(col) if isinstance(col, str) else col
     digits = F.regexp_replace(c, r"[^0-9]", "")
     intl = F.ltrim(c).startswith("+20")
-    p = F.when(intl, F.concat(F.lit("0"), F.substring(digits, 3, 1000))).otherwise(digits)
+    p = F.when(intl, F.regexp_replace(digits, "^20", "0")).otherwise(digits)
     return F.when(p == "", None).otherwise(p)

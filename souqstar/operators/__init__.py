@@ -1,2 +1,2 @@
 """Reusable DataFrame operators: version selection, surrogate keys, date
-spines, size-checked broadcasts, integrity checks and graph grouping."""
+spines, integrity checks and graph grouping."""

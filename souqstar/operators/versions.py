@@ -36,8 +36,3 @@ def current_lines(order_items: DataFrame) -> DataFrame:
 def current_customers(customers: DataFrame) -> DataFrame:
     """Per customer id, the row with the latest ``updated_at``."""
     return latest_version(customers, "customer_id", "updated_at")
-
-
-def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` for tables whose repeated keys are exact copies."""
-    return df.dropDuplicates([key])

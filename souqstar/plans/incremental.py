@@ -3,7 +3,7 @@ date-clustered order layout, order upserts, incremental fact loads and a
 type-2 customer history.
 
 Parquet files are immutable, so a merge writes new files and publishes them
-with renames (see :mod:`souqstar.sources.tables`). The merges recompute only
+with a new pointer (see :mod:`souqstar.sources.tables`). The merges recompute only
 the keys a batch touches: touched keys are rebuilt from their stored rows
 plus the batch. Tables that take merges are partitioned by order month, and
 a merge rewrites only the months that hold a touched key, carrying over
@@ -21,7 +21,7 @@ from souqstar.operators.versions import current_lines, current_orders, latest_ve
 from souqstar.plans.sales import CURRENT_VERSIONS_SQL, ORDER_COLUMNS
 from souqstar.plans.warehouse import FACT_ROWS_SQL, sales_facts
 from souqstar.session import scratch_path
-from souqstar.sources.tables import SourceTables, path_exists, read_table, replace_partitions, replace_table
+from souqstar.sources.tables import SourceTables, read_table, replace_partitions, replace_table, table_exists
 
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 
@@ -72,8 +72,8 @@ def write_clustered_orders(order_headers: DataFrame, order_items: DataFrame, roo
         current_orders(order_headers)
         .select(*ORDER_COLUMNS)
         .withColumn("order_year", F.year("order_date"))
-        .repartitionByRange("order_date")
-        .sortWithinPartitions("order_date")
+        .repartitionByRange("order_date", "order_id")  # a busy day spreads over tasks
+        .sortWithinPartitions("order_date", "order_id")
     )
     replace_table(orders, root, "orders_by_date", partition_by=["order_year"])
     lines = current_lines(order_items).repartitionByRange("order_id").sortWithinPartitions("order_id")
@@ -97,16 +97,6 @@ def orders_in_range(spark: SparkSession, root: str, start: str, end: str) -> Dat
 # ---------------------------------------------------------------------------
 
 
-def merge_latest(stored: DataFrame, batch: DataFrame, key: str, order_col: str) -> DataFrame:
-    """``stored`` with ``batch`` merged in: per key the row with the latest
-    ``order_col``. Keys the batch does not touch are carried over as they are;
-    merging the same batch twice gives the same result."""
-    touched = batch.select(key).distinct()
-    untouched = stored.join(touched, key, "left_anti")
-    candidates = stored.join(touched, key, "left_semi").unionByName(batch.select(*stored.columns))
-    return untouched.unionByName(latest_version(candidates, key, order_col)).select(*stored.columns)
-
-
 def order_month(col: str = "order_date"):
     """``yyyyMM`` of a date, the partition key of month-partitioned tables."""
     return (F.year(col) * 100 + F.month(col)).cast("int")
@@ -125,14 +115,12 @@ def merge_into_months(
     ``order_month`` column) into table ``name`` partitioned by order month,
     rewriting only the months that held or now hold a touched key. Returns
     the stored table without the partition column."""
-    target = f"{root.rstrip('/')}/{name}.parquet"
-    schema = merged_touched.select(*columns, "order_month").schema
-    if not path_exists(spark, target):
+    if not table_exists(spark, root, name):
         replace_partitions(
             spark, merged_touched.select(*columns, "order_month"), root, name, "order_month", [], cluster_by=key
         )
-        return spark.read.schema(schema).parquet(target).select(*columns)
-    stored = spark.read.schema(schema).parquet(target)
+        return read_table(spark, root, name).select(*columns)
+    stored = read_table(spark, root, name)
     # Both are read several times below (months to rewrite, rows to keep, new
     # rows); checkpointing computes them once and fixes them against a lost
     # executor. They hold only the touched keys.
@@ -149,7 +137,7 @@ def merge_into_months(
     kept = stored.where(F.col("order_month").isin(month_list)).join(touched, key, "left_anti")
     content = kept.select(*columns, "order_month").unionByName(merged_touched.select(*columns, "order_month"))
     replace_partitions(spark, content, root, name, "order_month", month_list, cluster_by=key)
-    return spark.read.schema(schema).parquet(target).select(*columns)
+    return read_table(spark, root, name).select(*columns)
 
 
 def order_upsert(stored: DataFrame, batch: DataFrame, root: str, name: str = "current_orders") -> DataFrame:
@@ -216,24 +204,12 @@ def touched_orders(stored_fact: DataFrame, new_headers: DataFrame, new_items: Da
     )
 
 
-def apply_fact_changes(
-    t: SourceTables,
-    stored_fact: DataFrame,
-    new_headers: DataFrame,
-    new_items: DataFrame,
-) -> DataFrame:
-    """The fact after applying newly landed order and line rows.
-
-    Orders touched by the new rows (directly, or through a line that moved)
-    are rebuilt from all their source rows; the fact rows of every other order
-    are kept. An order that became cancelled loses its lines, a corrected line
-    replaces its old version, and new lines are inserted."""
-    touched = touched_orders(stored_fact, new_headers, new_items)
-    headers = t.order_headers.join(touched, "order_id", "left_semi")
-    items = t.order_items.join(touched, "order_id", "left_semi")
-    rebuilt = fact_rows(t, headers, items)
-    kept = stored_fact.join(touched, "order_id", "left_anti")
-    return kept.unionByName(rebuilt).select(*FACT_LOAD_COLUMNS)
+def lines_of_orders(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """All versions of every line that any version places in one of ``orders``.
+    A line can move to another order; only with its later versions, wherever
+    they are, can its current order be told."""
+    lines = order_items.join(orders, "order_id", "left_semi").select("order_item_id").distinct()
+    return order_items.join(lines, "order_item_id", "left_semi")
 
 
 def fact_incremental_load(spark: SparkSession, data_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -253,7 +229,7 @@ def fact_incremental_load(spark: SparkSession, data_dir: str, root: str, cutoff:
     rebuilt = fact_rows(
         t,
         t.order_headers.join(touched, "order_id", "left_semi"),
-        t.order_items.join(touched, "order_id", "left_semi"),
+        lines_of_orders(t.order_items, touched),
     ).withColumn("order_month", (F.col("date_key") / 100).cast("int"))
     return merge_into_months(spark, root, "fact_lines", rebuilt, touched, "order_id", FACT_LOAD_COLUMNS)
 

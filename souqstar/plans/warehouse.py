@@ -15,7 +15,6 @@ previous star or the whole new one; a failed check leaves the previous star.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from souqstar.operators.spine import date_bounds, date_spine
 from souqstar.operators.versions import current_customers, current_lines, current_orders
 from souqstar.schema import BUSINESS_KEYS, FACT_FOREIGN_KEYS, STAR_TABLES
 from souqstar.session import run_concurrently, scratch_path
-from souqstar.sources.tables import SourceTables, path_exists, read_table, _rename
+from souqstar.sources.tables import SourceTables, current_version, new_folder, publish, read_table
 
 STAR_NAMES = ("dim_date", "dim_customer", "dim_seller", "dim_geo", "dim_product", "fact_sales")
 
@@ -265,20 +264,19 @@ class StarCheckError(RuntimeError):
 # ---------------------------------------------------------------------------
 
 
-def star_path(root: str) -> str:
-    return f"{root.rstrip('/')}/star"
-
-
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The published star under ``root`` as a dict of DataFrames."""
-    base = star_path(root)
+    version = current_version(spark, root, "star")
+    if version is None:
+        raise FileNotFoundError(f"no star was published under {root}")
+    base = f"{root.rstrip('/')}/{version['folders']['']}"
     return {name: read_table(spark, base, name) for name in STAR_NAMES}
 
 
-def _write(df: DataFrame, base: str, name: str, cluster_by: str | None = None) -> DataFrame:
+def _write(df: DataFrame, base: str, name: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
     path = f"{base}/{name}.parquet"
     if cluster_by:
-        df = df.repartitionByRange(F.col(cluster_by)).sortWithinPartitions(cluster_by)
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -289,8 +287,9 @@ def build_star(spark: SparkSession, t: SourceTables, stage: str) -> dict[str, Da
     The five dimensions are independent and are built side by side; they are
     written and read back before the fact is built, so the fact's keys come
     from what was stored. The fact is laid out by date
-    (range-partitioned and sorted on ``date_key``), which lets date filters
-    skip files and row groups by their statistics."""
+    (range-partitioned and sorted on ``date_key``, then line, so a busy day
+    spreads over many files), which lets date filters skip files and row groups
+    by their statistics."""
     orders = current_orders(t.order_headers)
     star = run_concurrently(
         {
@@ -312,7 +311,7 @@ def build_star(spark: SparkSession, t: SourceTables, stage: str) -> dict[str, Da
         star["dim_product"],
         star["dim_seller"],
     )
-    star["fact_sales"] = _write(fact, stage, "fact_sales", cluster_by="date_key")
+    star["fact_sales"] = _write(fact, stage, "fact_sales", cluster_by=("date_key", "order_item_id"))
     return star
 
 
@@ -325,21 +324,17 @@ def check_star(star: dict[str, DataFrame]) -> None:
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    """Build, check and publish the star under ``<out_root>/star``; return
+    """Build, check and publish the star under ``out_root``; return
     ``(table, rows)`` for the six published tables.
 
-    The new star is staged in a fresh folder; only after every check passes
-    is it moved into place with one rename (the previous star moves to
-    ``<out_root>/_previous/``). A failure before that leaves the previous
-    star untouched, and a rerun on the same input gives identical tables."""
+    The new star is written to a fresh folder, and only after every check passes
+    does the pointer that readers follow name it. A stop or failure before that
+    leaves the previous star in place, and a rerun on the same input gives
+    identical tables."""
     t = SourceTables(spark, data_dir)
-    stage = f"{out_root.rstrip('/')}/_staging/star-{uuid.uuid4().hex[:12]}"
-    star = build_star(spark, t, stage)
-    check_star(star)
-    target = star_path(out_root)
-    if path_exists(spark, target):
-        _rename(spark, target, f"{out_root.rstrip('/')}/_previous/star-{uuid.uuid4().hex[:12]}")
-    _rename(spark, stage, target)
+    folder = new_folder(out_root, "star")
+    check_star(build_star(spark, t, f"{out_root.rstrip('/')}/{folder}"))
+    publish(spark, out_root, "star", {"folders": {"": folder}})
     published = read_star(spark, out_root)
     counts = [
         published[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")

@@ -1,34 +1,135 @@
-"""Stored tables as Parquet folders, and whole-table replacement.
-
-A table ``name`` under a root folder is stored at ``<root>/<name>.parquet``
-(a single file or a folder of part files; Spark reads both). Replacement is
-staged: the new content is written to a fresh folder next to the target and
-only then renamed into place, so a reader sees either the old table or the
-new one, never a half-written folder. The replaced version is kept under
-``<root>/_previous/`` for rollback; removing it is left to the operator.
+"""Stored tables as Parquet files, and their safe replacement.
+
+A table ``name`` that comes from elsewhere lies at ``<root>/<name>.parquet`` (a
+single file or a folder of part files). A table that these functions store lies
+in fresh folders under ``<root>/_versions/<name>/``, and a small pointer file in
+``<root>/_current/<name>/`` lists the folders that make it up. Publishing writes
+the new folders first, then the next pointer, which appears with one rename to a
+name not used before. Readers follow the pointer with the highest number. So a
+reader sees the old table or the new one, also where many partitions change, and
+a stop at any moment leaves the old one in place. If two writers publish at once,
+the second fails and changes nothing.
+
+A running job removes the folders that it wrote itself and that no pointer has
+named for ``KEPT`` publishes. Whatever earlier runs wrote stays for rollback.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from souqstar.schema import SOURCE_TABLES
 
+# Publishes for which a replaced folder stays readable for queries under way.
+KEPT = 5
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Schemas of tables already read, keyed by path and modification time, so a
-# table is only inspected once per version instead of on every scan.
+# Schemas of plain tables already read, keyed by path and modification time, so
+# a table is only inspected once per version instead of on every scan.
 _SCHEMAS: dict[tuple[str, int], object] = {}
 
+# Folders that this process wrote.
+_WRITTEN: set[str] = set()
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _pointers(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/_current/{name}"
+
+
+def _latest(spark: SparkSession, root: str, name: str) -> int:
+    """Number of the pointer in force; 0 if there is none."""
+    fs, folder = _fs(spark, _pointers(root, name))
+    if not fs.exists(folder):
+        return 0
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0].isdigit()), default=0)
+
+
+def _pointer(spark: SparkSession, root: str, name: str, number: int) -> dict:
+    fs, path = _fs(spark, f"{_pointers(root, name)}/{number:012d}.json")
+    stream = fs.open(path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> dict | None:
+    """What the pointer in force says, or None for a table never published here."""
+    number = _latest(spark, root, name)
+    return _pointer(spark, root, name, number) if number else None
+
+
+def publish(spark: SparkSession, root: str, name: str, version: dict, after: int | None = None) -> None:
+    """Make ``version`` the current one: its ``folders`` (partition value or "" to
+    path under ``root``) and whatever else readers need. ``after`` is the number
+    of the pointer that ``version`` builds on, if it builds on one."""
+    number = 1 + (_latest(spark, root, name) if after is None else after)
+    folder = _pointers(root, name)
+    fs, draft = _fs(spark, f"{folder}/_{uuid.uuid4().hex}.json")
+    stream = fs.create(draft)
+    try:
+        stream.write(json.dumps(version).encode())
+    finally:
+        stream.close()
+    _, final = _fs(spark, f"{folder}/{number:012d}.json")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"{name} was published by another writer meanwhile")
+    _remove_unused(spark, root, name, number)
+
+
+def _remove_unused(spark: SparkSession, root: str, name: str, number: int) -> None:
+    old = number - KEPT
+    if old < 1 or not path_exists(spark, f"{_pointers(root, name)}/{old:012d}.json"):
+        return
+    used = set()
+    for later in range(old + 1, number + 1):
+        used.update(_pointer(spark, root, name, later)["folders"].values())
+    for folder in set(_pointer(spark, root, name, old)["folders"].values()) - used:
+        written = f"{root.rstrip('/')}/{folder}"
+        if written in _WRITTEN:
+            fs, path = _fs(spark, written)
+            fs.delete(path, True)
+            _WRITTEN.discard(written)
+
+
+def new_folder(root: str, name: str) -> str:
+    """A fresh folder for a version of ``name``, as a path under ``root``."""
+    folder = f"_versions/{name}/version={uuid.uuid4().hex}"
+    _WRITTEN.add(f"{root.rstrip('/')}/{folder}")
+    return folder
+
+
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    return _latest(spark, root, name) > 0 or path_exists(spark, table_path(root, name))
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan stored table ``name`` under ``root``."""
+    version = current_version(spark, root, name)
+    if version:
+        return _read_version(spark, root, name, version)
     path = table_path(root, name)
     fs, hpath = _fs(spark, path)
     key = (path, int(fs.getFileStatus(hpath).getModificationTime()))
@@ -40,6 +141,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _read_version(spark: SparkSession, root: str, name: str, version: dict) -> DataFrame:
+    schema, base = T.StructType.fromJson(version["schema"]), root.rstrip("/")
+    folders = [f"{base}/{folder}" for folder in version["folders"].values()]
+    if "partition" not in version:
+        return spark.read.schema(schema).parquet(*folders)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    # The folders of the partitions may belong to different versions.
+    both = T.StructType([*schema, T.StructField("version", T.StringType())])
+    return spark.read.schema(both).option("basePath", f"{base}/_versions/{name}").parquet(*folders).select(schema.names)
+
+
 class SourceTables:
     """Lazy accessor for the twelve raw source tables under one folder.
 
@@ -61,45 +174,10 @@ class SourceTables:
         raise AttributeError(name)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, hsrc = _fs(spark, src)
-    _, hdst = _fs(spark, dst)
-    fs.mkdirs(hdst.getParent())
-    if not fs.rename(hsrc, hdst):
-        raise RuntimeError(f"could not move {src} to {dst}")
-
-
-def stage_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to a fresh staging folder under ``root`` and return its path."""
-    stage = f"{root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:12]}.parquet"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(stage)
-    return stage
-
-
-def publish_staged(spark: SparkSession, stage: str, root: str, name: str) -> str:
-    """Move a staged folder into place as table ``name``; the replaced version
-    moves to ``<root>/_previous/``. Returns the table path."""
-    target = table_path(root, name)
-    if path_exists(spark, target):
-        backup = f"{root.rstrip('/')}/_previous/{name}-{uuid.uuid4().hex[:12]}.parquet"
-        _rename(spark, target, backup)
-    _rename(spark, stage, target)
-    return target
+def _write(df: DataFrame, root: str, name: str, partition_by: list[str]) -> str:
+    folder = new_folder(root, name)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/{folder}")
+    return folder
 
 
 def replace_table(
@@ -108,8 +186,8 @@ def replace_table(
     """Replace table ``name`` under ``root`` with ``df`` (never appends) and
     return the stored table read back. The root is created if absent."""
     spark = df.sparkSession
-    stage = stage_table(df, root, name, partition_by)
-    publish_staged(spark, stage, root, name)
+    folder = _write(df, root, name, partition_by or [])
+    publish(spark, root, name, {"folders": {"": folder}, "schema": df.schema.jsonValue()})
     return read_table(spark, root, name)
 
 
@@ -125,25 +203,21 @@ def replace_partitions(
     """Replace the listed partitions of table ``name`` (partitioned by
     ``partition_col``) with ``content``, leaving every other partition as it
     is. ``content`` holds the complete new rows of exactly those partitions;
-    a listed partition that ``content`` leaves empty is moved out.
+    a listed partition that ``content`` leaves empty is dropped.
 
-    The new partitions are written in one job to a staging folder and then
-    swapped in folder by folder (each old folder moves to
-    ``<root>/_previous/``), so a reader sees each partition whole. With
+    All partitions change together, when the new pointer appears. With
     ``cluster_by``, rows are range-partitioned on the partition column and
     that key first, so each task writes into one or two partitions and a
     large partition is spread over many tasks."""
     if cluster_by:
         content = content.repartitionByRange(F.col(partition_col), F.col(cluster_by))
-    target = table_path(root, name)
-    if not path_exists(spark, target):
-        content.write.mode("errorifexists").partitionBy(partition_col).parquet(target)
-        return
-    stage = stage_table(content, root, name, partition_by=[partition_col])
-    for value in partitions:
-        folder = f"{partition_col}={value}"
-        old, new = f"{target}/{folder}", f"{stage}/{folder}"
-        if path_exists(spark, old):
-            _rename(spark, old, f"{root.rstrip('/')}/_previous/{name}-{uuid.uuid4().hex[:12]}/{folder}")
-        if path_exists(spark, new):
-            _rename(spark, new, old)
+    number = _latest(spark, root, name)
+    folders = _pointer(spark, root, name, number)["folders"] if number else {}
+    written = _write(content, root, name, [partition_col])
+    fs, path = _fs(spark, f"{root.rstrip('/')}/{written}")
+    found = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    fresh = {part.partition("=")[2]: f"{written}/{part}" for part in found if part.startswith(f"{partition_col}=")}
+    _WRITTEN.update(f"{root.rstrip('/')}/{folder}" for folder in fresh.values())
+    kept = {value: folder for value, folder in folders.items() if value not in {*map(str, partitions), *fresh}}
+    version = {"folders": kept | fresh, "schema": content.schema.jsonValue(), "partition": partition_col}
+    publish(spark, root, name, version, after=number)

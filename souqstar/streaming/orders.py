@@ -40,7 +40,7 @@ from souqstar.plans.warehouse import dim_product_members, with_measures
 from souqstar.functions.dates import date_key
 from souqstar.operators.versions import current_customers
 from souqstar.session import ship_package
-from souqstar.sources.tables import SourceTables, path_exists, replace_partitions
+from souqstar.sources.tables import SourceTables, read_table, replace_partitions, table_exists
 
 STATE_SCHEMA = "header string, lines string"
 DELTA_SCHEMA = "order_date date, gmv_cents long, orders long"
@@ -279,11 +279,10 @@ def _upsert_snapshots(t: SourceTables, spark, fact_root: str, snapshots: DataFra
     touched = snapshots.select("order_id").distinct()
     fresh = snapshot_fact_rows(t, snapshots).withColumn("order_month", (F.col("date_key") / 100).cast("int"))
     fresh = fresh.select(*FACT_LOAD_COLUMNS, "order_month")
-    target = f"{fact_root.rstrip('/')}/fact_lines.parquet"
-    if not path_exists(spark, target):
+    if not table_exists(spark, fact_root, "fact_lines"):
         replace_partitions(spark, fresh, fact_root, "fact_lines", "order_month", [], cluster_by="order_id")
         return
-    stored = spark.read.schema(fresh.schema).parquet(target)
+    stored = read_table(spark, fact_root, "fact_lines")
     # Months holding touched orders now or after the batch; one small row per
     # month, bounded by the calendar.
     months = (
@@ -307,7 +306,7 @@ def start_fact_upsert(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream keeping ``<fact_root>/fact_lines.parquet`` current
+    """Start the stream keeping table ``fact_lines`` under ``fact_root`` current
     (partitioned by ``order_month``, the order date's ``yyyyMM``)."""
     snapshots = _stateful(order_events(headers, lines), fact_snapshots, SNAPSHOT_SCHEMA)
     writer = (
