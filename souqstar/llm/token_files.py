@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import struct
 import uuid
 from array import array
@@ -55,23 +56,52 @@ MAX_WORDS = 1_000_000
 _NULL = -(1 << 63)
 
 
+# White space that keeps a text from being cut at single blanks and line ends.
+_UNUSUAL = ["  ", " \n", "\n ", "\n\n", *"\t\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
+_punctuated = re.compile(r"(.*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff])([,.;:!?%$&*#]+)", re.DOTALL).fullmatch
+
+
 class WordIds(dict):
     """Ids of the parts that ``cut_text`` makes of texts, by the tokenizers
-    library. Its words never run across such parts, so whole texts get the same
-    ids as in one call, and a word that comes again is looked up."""
+    library. Its words never run across such parts, nor from a letter into the
+    punctuation after it, so whole texts get the same ids as in one call, and a
+    word that comes again is looked up."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.later = LaterWords(self)
 
     def __missing__(self, part: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
         if len(self) >= MAX_WORDS:
             self.clear()
-        self[part] = ids
+        self[part] = ids = self.ids_of(part)
         return ids
 
+    def ids_of(self, part: str) -> bytes:
+        if found := _punctuated(part):
+            return self[found[1]] + self[found[2]]
+        return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, cut_text(text or "")))
+        text = text or ""
+        if any(map(text.__contains__, _UNUSUAL)):
+            return b"".join(map(self.__getitem__, cut_text(text)))
+        # The usual case: the same parts, cut faster.
+        first, *later = text.replace("\n", " \n").split(" ")
+        return (self[first] if first else b"") + b"".join(map(self.later.__getitem__, later))
+
+
+class LaterWords(dict):
+    """Ids of parts by what comes after their blank; a line end has none before it."""
+
+    def __init__(self, words: WordIds):
+        self.words = words
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= MAX_WORDS:
+            self.clear()
+        self[part] = ids = self.words.ids_of(part if part[:1] == "\n" else f" {part}")
+        return ids
 
 
 @cache
