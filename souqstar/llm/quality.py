@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqstar.llm.texts import filter_texts, map_texts, read_documents
+from souqstar.llm.texts import filter_texts, fixed_sample, map_texts, read_documents
 from souqstar.sources.tables import read_table
 
 # Words are what lies between blanks, tabs and line ends (ASCII only).
@@ -141,14 +141,9 @@ def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     """Fit on the labelled documents whose ids hash lowest, so that the choice
     does not depend on their order or on how the table is stored."""
     labelled = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows = (
-        docs.select("doc_id", "text")
-        .where(F.length("text") <= TRAINING_LENGTH)
-        .join(labelled, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-        .limit(TRAINING_ROWS)
-        .collect()
-    )
+    rows = fixed_sample(docs.select("doc_id", "text"), labelled, TRAINING_ROWS)
+    rows = rows.where(F.length("text") <= TRAINING_LENGTH).collect()
+    rows.sort(key=lambda row: (row.place, row.doc_id, row.text))
     return fit([row.text for row in rows], [int(row.quality > 0) for row in rows])
 
 

@@ -28,6 +28,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fixed_sample(docs: DataFrame, keys: DataFrame, rows: int) -> DataFrame:
+    """``docs`` joined to the ``rows`` rows of ``keys`` whose ``doc_id`` hashes lowest,
+    with that hash as ``place``. The choice does not depend on how tables are
+    stored. Keys are chosen before any text is read, so only the sample's texts
+    move, and the side that is broadcast has at most ``rows`` rows."""
+    chosen = keys.withColumn("place", F.xxhash64("doc_id")).orderBy("place", "doc_id").limit(rows)
+    return docs.join(F.broadcast(chosen), "doc_id")
+
+
 def map_texts(
     docs: DataFrame,
     make: Callable[[], Callable[[list], list]],

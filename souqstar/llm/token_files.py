@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from souqstar.llm.texts import read_documents, stored
+from souqstar.llm.texts import fixed_sample, read_documents, stored
 from souqstar.llm.transducer import cut_text
 from souqstar.session import scratch_path, ship_package
 
@@ -111,8 +111,9 @@ def word_ids(path: str) -> WordIds:
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:
     """A dictionary for the documents' ids; empty if there are too few of them."""
-    rows = docs.select("doc_id", F.substring("text", 1, 4 * SAMPLE_IDS).alias("text")).where("text is not null")
-    rows = rows.orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_ROWS).collect()
+    starts = docs.select("doc_id", F.substring("text", 1, 4 * SAMPLE_IDS).alias("text")).where("text is not null")
+    rows = fixed_sample(starts, docs.select("doc_id"), SAMPLE_ROWS).collect()
+    rows.sort(key=lambda row: (row.place, row.doc_id, row.text))
     samples = [word_ids(tokenizer_path).encode(row.text)[: 4 * SAMPLE_IDS] for row in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_SIZE, samples, level=LEVEL).as_bytes()
