@@ -3,16 +3,14 @@
 The return-risk model is a Spark ML pipeline (categorical encoders and a
 logistic regression trained with distributed gradient aggregation) fitted on
 the current lines of delivered orders and applied to the lines of orders
-still open. The forecast fits a small regression per governorate on its daily
-GMV series: the series has one row per day, so each group is bounded by the
-length of the calendar, not by the number of orders, and the fits run as
-grouped pandas tasks spread over the executors.
+still open. The forecast carries each governorate's recent daily level on with
+the season of the year before, which all governorates share.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -24,7 +22,7 @@ from souqstar.functions.money import line_revenue
 from souqstar.functions.status import status_is
 from souqstar.operators.versions import current_customers, current_lines, current_orders
 from souqstar.plans.sales import product_hierarchy, returned_line_ids, sales_lines
-from souqstar.session import scratch_path, ship_package
+from souqstar.session import scratch_path
 from souqstar.sources.tables import SourceTables, replace_table
 
 OPEN_STATUSES = ("Shipped", "Processing", "Pending")
@@ -125,75 +123,81 @@ def return_risk(t: SourceTables, work_root: str) -> DataFrame:
 # Daily GMV forecast
 # ---------------------------------------------------------------------------
 
-FORECAST_SCHEMA = "governorate string, forecast_date date, gmv_forecast decimal(38,2), gmv_low decimal(38,2), gmv_high decimal(38,2)"
+# Days that give a governorate's level: 26 whole weeks.
+LEVEL_DAYS = 182
+# A year back to the same weekday.
+YEAR = 364
 
 
 def daily_gmv_by_governorate(t: SourceTables) -> DataFrame:
-    """Daily sales per ship-to governorate (exact text) on days with sales:
-    ``(governorate, order_date, gmv)``."""
+    """Daily sales per ship-to governorate (spellings that differ in case or outer
+    blanks are one) on days with sales: ``(governorate, order_date, gmv)``."""
     lines = sales_lines(t.order_headers, t.order_items, ("order_date", "ship_to_address_id"))
     per_address_day = lines.groupBy("ship_to_address_id", "order_date").agg(F.sum(line_revenue()).alias("gmv"))
-    places = t.addresses.select(F.col("address_id").alias("ship_to_address_id"), "governorate").dropDuplicates(
-        ["ship_to_address_id"]
-    )
+    places = t.addresses.select(
+        F.col("address_id").alias("ship_to_address_id"), F.initcap(F.trim("governorate")).alias("governorate")
+    ).dropDuplicates(["ship_to_address_id"])
     return per_address_day.join(places, "ship_to_address_id").groupBy("governorate", "order_date").agg(
         F.sum("gmv").cast("double").alias("gmv")
     )
 
 
-def _design(dates: pd.Series, origin: pd.Timestamp) -> np.ndarray:
-    d = pd.to_datetime(dates)
-    t = ((d - origin).dt.days.to_numpy() / 365.25).reshape(-1, 1)
-    dow = np.eye(7)[d.dt.dayofweek.to_numpy()][:, 1:]
-    month = np.eye(12)[d.dt.month.to_numpy() - 1][:, 1:]
-    return np.hstack([np.ones_like(t), t, dow, month])
-
-
-def _fit_forecast(last_day: str, horizon: int):
-    """Per-governorate fit over its days from its first sale to ``last_day``
-    (days without sales count as 0), forecasting ``horizon`` days after it."""
-    end = pd.Timestamp(last_day)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        series = pdf.assign(order_date=pd.to_datetime(pdf["order_date"])).set_index("order_date")["gmv"]
-        days = pd.date_range(series.index.min(), end, freq="D")
-        series = series.reindex(days, fill_value=0.0)
-        origin = days[0]
-        x = _design(pd.Series(days), origin)
-        y = np.log1p(series.to_numpy())
-        coef, *_ = np.linalg.lstsq(x, y, rcond=None)
-        resid = y - x @ coef
-        sigma = float(np.std(resid)) if len(resid) > 1 else 0.0
-        future = pd.Series(pd.date_range(end + pd.Timedelta(days=1), periods=horizon, freq="D"))
-        mean = _design(future, origin) @ coef
-        return pd.DataFrame(
-            {
-                "governorate": pdf["governorate"].iloc[0],
-                "forecast_date": future.dt.date,
-                "gmv_forecast": np.round(np.expm1(mean).clip(min=0), 2),
-                "gmv_low": np.round(np.expm1(mean - 1.96 * sigma).clip(min=0), 2),
-                "gmv_high": np.round(np.expm1(mean + 1.96 * sigma).clip(min=0), 2),
-            }
-        )
+def seasonal_factors(totals: dict[dt.date, float], last_day: dt.date, horizon: int) -> list[float]:
+    """For each of the ``horizon`` days after ``last_day``, sales of all governorates
+    relative to the recent level, as they were a year before.
+
+    Growth is part of last year's change too, so only its square root counts.
+    Without a year of history only the weekday makes a difference."""
 
-    return fit
+    def mean(end: dt.date, days: int) -> float:
+        return sum(totals.get(end - dt.timedelta(days=i), 0.0) for i in range(days)) / days
+
+    first_day, recent = min(totals), mean(last_day, LEVEL_DAYS)
+    weekdays = [0.0] * 7
+    for i in range(LEVEL_DAYS):
+        day = last_day - dt.timedelta(days=i)
+        weekdays[day.weekday()] += totals.get(day, 0.0) / (LEVEL_DAYS / 7)
+    factors = []
+    for ahead in range(1, horizon + 1):
+        day = last_day + dt.timedelta(days=ahead)
+        back = dt.timedelta(days=YEAR * -(-(ahead + 14) // YEAR))
+        before = mean(last_day - back, LEVEL_DAYS)
+        known = before > 0 and last_day - back - dt.timedelta(days=LEVEL_DAYS) >= first_day
+        season = (mean(day - back + dt.timedelta(days=14), 29) / before) ** 0.5 if known else 1.0
+        factors.append(season * weekdays[day.weekday()] / recent if recent else 0.0)
+    return factors
 
 
 def forecast_daily_gmv(daily: DataFrame, horizon: int = 90) -> DataFrame:
     """Forecast of the ``horizon`` days after the last sales day, per
-    governorate, from a daily series ``(governorate, order_date, gmv)``:
-    log-GMV regressed on trend, weekday and month (the November peak), with a
-    95% band from the fit's residual spread."""
-    ship_package(daily.sparkSession)
-    last_day = daily.agg(F.max("order_date")).first()[0]
-    schema = "governorate string, forecast_date date, gmv_forecast double, gmv_low double, gmv_high double"
-    if last_day is None:
-        return daily.sparkSession.createDataFrame([], FORECAST_SCHEMA)
-    out = daily.groupBy("governorate").applyInPandas(_fit_forecast(str(last_day), horizon), schema)
-    return out.select(
+    governorate, from a daily series ``(governorate, order_date, gmv)``: the
+    governorate's mean of the last ``LEVEL_DAYS`` days times the season that all
+    governorates share, with a 95% band from the spread of those days."""
+    # One row a calendar day, however many orders there are.
+    totals = {row.order_date: row.gmv for row in daily.groupBy("order_date").agg(F.sum("gmv").alias("gmv")).collect()}
+    totals.pop(None, None)
+    last_day = max(totals, default=None)
+    factors = seasonal_factors(totals, last_day, horizon) if totals else []
+    days = min(LEVEL_DAYS, (last_day - min(totals)).days + 1) if totals else 1
+    recent = F.when(F.col("order_date") > F.date_sub(F.lit(last_day).cast("date"), days), F.col("gmv")).otherwise(0.0)
+    levels = daily.groupBy("governorate").agg(
+        (F.sum(recent) / days).alias("level"), (F.sum(recent * recent) / days).alias("square")
+    )
+    spread = 1.96 * F.sqrt(F.greatest(F.lit(0.0), F.col("square") - F.col("level") * F.col("level")))
+    ahead = levels.select(
+        "governorate", "level", spread.alias("spread"), F.posexplode(F.lit(factors).cast("array<double>")).alias("i", "factor")
+    )
+    return ahead.select(
         "governorate",
-        "forecast_date",
-        *[F.col(c).cast("decimal(38,2)").alias(c) for c in ("gmv_forecast", "gmv_low", "gmv_high")],
+        F.date_add(F.lit(last_day).cast("date"), F.col("i") + 1).alias("forecast_date"),
+        *[
+            (F.greatest(F.lit(0.0), value) * F.col("factor")).cast("decimal(38,2)").alias(name)
+            for name, value in {
+                "gmv_forecast": F.col("level"),
+                "gmv_low": F.col("level") - F.col("spread"),
+                "gmv_high": F.col("level") + F.col("spread"),
+            }.items()
+        ],
     )
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from souqstar.plans import models
@@ -38,19 +40,34 @@ def test_return_risk_scores_every_open_line(spark, sf_small, tmp_path):
     assert scored.count() == open_lines.count() > 0
 
 
-def test_forecast_backtest_within_factor_three(spark, sf_mid):
-    t = SourceTables(spark, sf_mid)
-    daily = models.daily_gmv_by_governorate(t)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_beats_repeating_the_last_days(spark, tmp_path, scale):
+    daily = models.daily_gmv_by_governorate(SourceTables(spark, f"{os.environ['TEST_DATA_DIR']}/{scale}"))
+    daily.write.parquet(str(tmp_path / "daily"))
+    daily = spark.read.parquet(str(tmp_path / "daily"))
     last = daily.agg(F.max("order_date")).first()[0]
-    cutoff = last - dt.timedelta(days=90)
-    train = daily.where(F.col("order_date") <= F.lit(cutoff))
-    forecast = models.forecast_daily_gmv(train, horizon=90)
-    assert forecast.count() == 90 * train.select("governorate").distinct().count()
-    top = [r.governorate for r in daily.groupBy("governorate").agg(F.sum("gmv").alias("g")).orderBy(F.desc("g")).limit(3).collect()]
-    for gov in top:
-        actual = daily.where((F.col("governorate") == gov) & (F.col("order_date") > F.lit(cutoff))).agg(F.sum("gmv")).first()[0]
-        predicted = float(forecast.where(F.col("governorate") == gov).agg(F.sum("gmv_forecast")).first()[0])
-        history = train.where(F.col("governorate") == gov).agg(F.sum("gmv"), F.count(F.lit(1))).first()
-        assert predicted > 0
-        # Within a factor of three of what actually sold over the held-out days.
-        assert actual / 3 < predicted < actual * 3, (gov, actual, predicted, history)
+    wrong = wrong_repeated = 0.0
+    for back in (90, 180, 270, 360):
+        cutoff = last - dt.timedelta(days=back)
+        train = daily.where(F.col("order_date") <= F.lit(cutoff))
+        forecast = models.forecast_daily_gmv(train)
+        assert forecast.count() == 90 * train.select("governorate").distinct().count()
+        assert forecast.where("not (0 <= gmv_low and gmv_low <= gmv_forecast and gmv_forecast <= gmv_high)").count() == 0
+
+        def sums(rows, value, after):
+            some = rows.where(F.col("order_date").between(after + dt.timedelta(days=1), after + dt.timedelta(days=90)))
+            return {row[0]: float(row[1]) for row in some.groupBy("governorate").agg(F.sum(value)).collect()}
+
+        actual = sums(daily, "gmv", cutoff)
+        repeated = sums(train, "gmv", cutoff - dt.timedelta(days=90))
+        expected = sums(forecast.withColumnRenamed("forecast_date", "order_date"), "gmv_forecast", cutoff)
+        total = sum(actual.values())
+        for place in actual.keys() | expected.keys():
+            wrong += abs(expected.get(place, 0.0) - actual.get(place, 0.0)) / total
+            wrong_repeated += abs(repeated.get(place, 0.0) - actual.get(place, 0.0)) / total
+    assert wrong < wrong_repeated
+
+
+def test_forecast_of_an_empty_series(spark):
+    empty = spark.createDataFrame([], "governorate string, order_date date, gmv double")
+    assert models.forecast_daily_gmv(empty).collect() == []
