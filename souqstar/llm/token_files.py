@@ -31,6 +31,7 @@ from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
@@ -53,6 +54,7 @@ SAMPLE_IDS = 2048
 DICTIONARY_SIZE = 64 << 10
 
 MAX_WORDS = 1_000_000
+BATCH = 4096  # new words given to the library at once
 _NULL = -(1 << 63)
 
 
@@ -68,19 +70,49 @@ class WordIds(dict):
     word that comes again is looked up."""
 
     def __init__(self, path: str):
+        # Texts are spread over tasks already; threads of the library's own add nothing.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.later = LaterWords(self)
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[number for token, number in vocabulary.items() if token[0] == "\u0120"]] = True  # a blank
+        # Ids of parts by what comes after their blank; a line end has none before it.
+        self.later: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= MAX_WORDS:
             self.clear()
-        self[part] = ids = self.ids_of(part)
+        if found := _punctuated(part):
+            ids = self[found[1]] + self[found[2]]
+        else:
+            ids = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+        self[part] = ids
         return ids
 
-    def ids_of(self, part: str) -> bytes:
-        if found := _punctuated(part):
-            return self[found[1]] + self[found[2]]
-        return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+    def _learn(self, parts: list[str]) -> None:
+        """Add the new ones of ``parts`` to ``later``. Many words go to the library as
+        one text; a token with a blank in front begins the next word."""
+        later = self.later
+        if len(later) >= MAX_WORDS:
+            later.clear()
+        new = {part: _punctuated(part) for part in set(parts).difference(later)}
+        words = []
+        for word in {found[1] if found else part for part, found in new.items()}.difference(later):
+            if word[:1] in ("", "\n"):
+                later[word] = self[word or " "]
+            else:
+                words.append(word)
+        for start in range(0, len(words), BATCH):
+            some = words[start : start + BATCH]
+            [made] = self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)
+            ids = np.array(made.ids, "<u4")
+            begins = (4 * np.flatnonzero(self.begins[ids])).tolist()
+            data = ids.tobytes()
+            for word, first, end in zip(some, begins, [*begins[1:], len(data)], strict=True):
+                later[word] = data[first:end]
+        for part, found in new.items():
+            if found:
+                later[part] = later[found[1]] + self[found[2]]
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
@@ -88,22 +120,10 @@ class WordIds(dict):
             return b"".join(map(self.__getitem__, cut_text(text)))
         # The usual case: the same parts, cut faster.
         first, *later = text.replace("\n", " \n").split(" ")
+        self._learn(later)
         return (self[first] if first else b"") + b"".join(map(self.later.__getitem__, later))
 
 
-class LaterWords(dict):
-    """Ids of parts by what comes after their blank; a line end has none before it."""
-
-    def __init__(self, words: WordIds):
-        self.words = words
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        self[part] = ids = self.words.ids_of(part if part[:1] == "\n" else f" {part}")
-        return ids
-
-
 @cache
 def word_ids(path: str) -> WordIds:
     return WordIds(path)

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from souqstar.llm import token_files
 from souqstar.llm.byte_pairs import Utf8Stream, decode_stream, decode_texts, encode_texts, encoder
 from souqstar.llm.token_counts import CHUNK, count_tokens, counter
 from souqstar.llm.token_files import TokenFile, read_tokens, write_tokens
@@ -121,6 +122,17 @@ def test_chunk_maps_compose_in_any_grouping():
         assert total == tokens.between(text)
 
 
+def test_ids_by_words_equal_those_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_files, "MAX_WORDS", 50)
+    monkeypatch.setattr(token_files, "BATCH", 3)
+    rng, words, whole = random.Random(12), token_files.WordIds(JSON), Tokenizer.from_file(JSON)
+    parts = ["a", "Word", "don't", "'s", "9", "é", "Ġ", "你好", "x,", "...", "!", "<|endoftext|>", " ", " ", " ", "\n", "\t", "\x1c"]
+    for _ in range(2000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
+        for some in (text, random_text(rng)):
+            assert array("I", words.encode(some)).tolist() == whole.encode(some, add_special_tokens=False).ids, repr(some)
+
+
 def test_token_files(spark, table, tmp_path):
     tokenizer, folder = Tokenizer.from_file(JSON), str(tmp_path / "tokens")
     listed = write_tokens(table.repartition(3), folder, JSON)
