@@ -12,15 +12,14 @@ gives the same tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from souqstar.operators.integrity import union_all
 from souqstar.plans.quality import fill_refunds, publish_quality_report
 from souqstar.schema import SOURCE_TABLE_NAMES, SOURCE_TABLES
 from souqstar.session import run_concurrently
-from souqstar.sources.psv import loaded_rows, parse_psv, rejected_fields
+from souqstar.sources.psv import REJECTED_FIELDS, loaded_rows, parse_psv, rejected_fields
 from souqstar.sources.tables import SourceTables, read_table, replace_table
 
 
@@ -41,24 +40,30 @@ def load_source(spark: SparkSession, path: str, table: str, out_root: str) -> Da
     return replace_table(loaded_rows(parse_psv(spark, path, spec), spec), out_root, table)
 
 
-def _load_one(spark: SparkSession, path: str, table: str, out_root: str, fill: str | None) -> None:
+def _load_one(spark: SparkSession, path: str, table: str, out_root: str, fill: str | None) -> int:
+    """Load one extract in one pass and return its number of data lines. Only an
+    extract with rejected lines is read again, to number them."""
     spec = SOURCE_TABLES[table]
-    parsed = parse_psv(spark, path, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_table(rejected_fields(parsed, table), quarantine_root(out_root), table)
-        rows = loaded_rows(parsed, spec)
-        if table == "item_returns" and fill is not None:
-            rows = fill_refunds(rows, fill)
-        replace_table(rows, out_root, table)
-    finally:
-        parsed.unpersist()
-
-
-def load_counts(spark: SparkSession, out_root: str, tables=SOURCE_TABLE_NAMES) -> DataFrame:
-    """``(table, rows_read, rows_rejected, rows_loaded)`` from the stored
-    tables and their quarantine folders."""
+    parsed = parse_psv(spark, path, spec)
+    seen = Observation()
+    lines = parsed.observe(
+        seen, F.count("_errors").alias("lines"), F.count_if(F.size("_errors") > 0).alias("rejected")
+    )
+    rows = loaded_rows(lines, spec)
+    if table == "item_returns" and fill is not None:
+        rows = fill_refunds(rows, fill)
+    replace_table(rows, out_root, table)
+    counts = seen.get
+    rejects = rejected_fields(parsed, table) if counts["rejected"] else spark.createDataFrame([], REJECTED_FIELDS)
+    replace_table(rejects, quarantine_root(out_root), table)
+    return counts["lines"]
+
+
+def load_counts(spark: SparkSession, out_root: str, lines: dict[str, int]) -> DataFrame:
+    """``(table, rows_read, rows_rejected, rows_loaded)``: the data ``lines``
+    counted in each extract, and what its quarantine folder and table hold."""
     parts = []
-    for table in tables:
+    for table, n in lines.items():
         loaded = read_table(spark, out_root, table).select(F.lit(1).alias("_loaded"), F.lit(None).cast("bigint").alias("_line"))
         rejected = read_table(spark, quarantine_root(out_root), table).select(
             F.lit(None).cast("int").alias("_loaded"), F.col("line_no").alias("_line")
@@ -69,7 +74,7 @@ def load_counts(spark: SparkSession, out_root: str, tables=SOURCE_TABLE_NAMES) -
         parts.append(
             counts.select(
                 F.lit(table).alias("table"),
-                (F.col("rows_loaded") + F.col("rows_rejected")).alias("rows_read"),
+                F.lit(n).cast("bigint").alias("rows_read"),
                 "rows_rejected",
                 "rows_loaded",
             )
@@ -94,14 +99,14 @@ def source_load(
     ``<out_root>/_reports/data_quality.parquet`` (raising when a check in ``fail_on``
     has violations). Returns the per-table counts."""
     paths = paths or {}
-    run_concurrently(
+    lines = run_concurrently(
         {
             table: (lambda t=table: _load_one(spark, paths.get(t, extract_path(extract_dir, t)), t, out_root, fill))
             for table in SOURCE_TABLE_NAMES
         }
     )
     publish_quality_report(SourceTables(spark, out_root), f"{out_root.rstrip('/')}/_reports", fail_on)
-    return load_counts(spark, out_root)
+    return load_counts(spark, out_root, lines)
 
 
 def reload_returns(
@@ -112,14 +117,15 @@ def reload_returns(
     (a batch delivered twice) are kept once, and missing refunds become
     ``fill``. Returns one row ``(returns_loaded, refunds_filled)``."""
     spec = SOURCE_TABLES["item_returns"]
-    parsed = parse_psv(spark, path, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_table(rejected_fields(parsed, "item_returns"), quarantine_root(out_root), "item_returns")
-        rows = loaded_rows(parsed, spec).dropDuplicates()
-        filled = rows.agg(F.count_if(F.col("refund_amount_egp").isNull())).first()[0]
-        final = replace_table(fill_refunds(rows, fill), out_root, "item_returns")
-    finally:
-        parsed.unpersist()
-    return final.agg(F.count(F.lit(1)).alias("returns_loaded")).select(
-        "returns_loaded", F.lit(filled).cast("bigint").alias("refunds_filled")
+    parsed = parse_psv(spark, path, spec)
+    replace_table(rejected_fields(parsed, "item_returns"), quarantine_root(out_root), "item_returns")
+    seen = Observation()
+    rows = loaded_rows(parsed, spec).dropDuplicates().observe(
+        seen, F.count(F.lit(1)).alias("loaded"), F.count_if(F.col("refund_amount_egp").isNull()).alias("filled")
+    )
+    replace_table(fill_refunds(rows, fill), out_root, "item_returns")
+    counts = seen.get
+    return spark.range(1).select(
+        F.lit(counts["loaded"]).cast("bigint").alias("returns_loaded"),
+        F.lit(counts["filled"]).cast("bigint").alias("refunds_filled"),
     )

@@ -6,11 +6,9 @@ field are data. Fields bind by position to a declared :class:`TableSpec`; an
 empty field is NULL.
 
 The files are read with Spark's text source split on CRLF, so large files are
-cut into splits and parsed in parallel. Every record gets its exact line
-number without a single-task pass: each split reports its first row id and
-row count (one small row per split), the counts of earlier splits of the
-same file are summed, and a record's number is that offset plus its position
-in the split. Line 0 is the header; data lines count from 1.
+cut into splits and parsed in parallel, in one pass without a shuffle. The first
+line is the header; a line equal to it further on (part files put together) is a
+header too. Only rejected lines are numbered: see :func:`rejected_fields`.
 
 A field fails when the line has the wrong number of fields (reason
 ``field_count``), a non-empty value does not parse as its type (``type``:
@@ -29,39 +27,29 @@ from pyspark.sql import functions as F
 
 from souqstar.schema import Column as Col
 from souqstar.schema import TableSpec
+from souqstar.session import scratch_path
 
+REJECTED_FIELDS = "table_name string, line_no bigint, column_name string, reason string, line string"
+
+_BYTE_ORDER_MARK = "\ufeff"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the text files at ``path`` split on CRLF, with
-    ``file`` and ``line_no`` (0 for each file's first line)."""
-    raw = spark.read.text(path, lineSep="\r\n").select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("_rid"),
-    )
-    splits = raw.groupBy("file", "block").agg(
-        F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_n")
-    )
-    # One row per file split; the running sum over a file's splits gives the
-    # number of lines before each split.
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "file",
-        "block",
-        "_first_rid",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_lines_before"),
-    )
-    return raw.join(offsets, ["file", "block"]).select(
-        "value",
-        "file",
-        (F.col("_lines_before") + F.col("_rid") - F.col("_first_rid")).alias("line_no"),
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files at ``path`` with their file, the start of their
+    split in it, an id that counts up by one within a split, and ``_is_header``."""
+    lines = spark.read.text(path, lineSep="\r\n").select(
+        F.col("value").alias("_line"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_position"),
     )
+    text = F.ltrim("_line", F.lit(_BYTE_ORDER_MARK))
+    first = lines.where(F.col("_split") == 0).select(text).first()
+    return lines.withColumn("_is_header", text == F.lit(first[0] if first else None))
 
 
 @dataclass(frozen=True)
@@ -112,15 +100,13 @@ def parse_field(text: Column, col: Col) -> ParsedField:
 
 
 def parse_psv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Every data line of the extract at ``path`` with its typed columns and
+    """Every line of the extract at ``path`` with its typed columns and
     ``_errors``: an array of ``(column_name, reason)`` structs, empty when the
-    line loads. Also carries ``line_no`` (from 1) and ``_line`` (raw text)."""
-    lines = numbered_lines(spark, path).where(F.col("line_no") >= 1)
+    line loads and NULL for a header. Also carries the raw text (``_line``) and
+    where it stood (``_file``, ``_split``, ``_position``)."""
     n = len(spec.columns)
-    fields = F.split(F.col("value"), r"\|", -1)
-    with_fields = lines.select(
-        "line_no", F.col("value").alias("_line"), fields.alias("_f"), F.size(fields).alias("_nf")
-    )
+    fields = F.split(F.col("_line"), r"\|", -1)
+    with_fields = _text_lines(spark, path).withColumns({"_f": fields, "_nf": F.size(fields)})
     typed, errors = [], []
     for i, col in enumerate(spec.columns):
         pf = parse_field(F.col("_f").getItem(i), col)
@@ -134,10 +120,10 @@ def parse_psv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     count_error = F.array(
         F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("field_count").alias("reason"))
     )
-    all_errors = F.when(F.col("_nf") != n, count_error).otherwise(
+    all_errors = F.when(F.col("_is_header"), None).when(F.col("_nf") != n, count_error).otherwise(
         F.filter(F.array(*errors), lambda e: e.isNotNull())
     )
-    return with_fields.select("line_no", "_line", *typed, all_errors.alias("_errors"))
+    return with_fields.select("_file", "_split", "_position", "_line", *typed, all_errors.alias("_errors"))
 
 
 def loaded_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -146,13 +132,36 @@ def loaded_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def rejected_fields(parsed: DataFrame, table: str) -> DataFrame:
-    """One row per failing line and column: ``(table_name, line_no, column_name, reason, line)``."""
-    return parsed.where(F.size("_errors") > 0).select(
-        F.lit(table).alias("table_name"),
-        "line_no",
-        F.explode("_errors").alias("_e"),
-        F.col("_line").alias("line"),
-    ).select("table_name", "line_no", "_e.column_name", "_e.reason", "line")
+    """One row per failing line and column: ``(table_name, line_no, column_name, reason, line)``.
+
+    ``line_no`` counts from 1 after the header of each file. One pass writes the
+    position of every line, with text for failing lines only, to the shared work
+    folder. From there the lines of the earlier splits are added up (one row per
+    split), so the numbers hold however the file was cut."""
+    spark = parsed.sparkSession
+    failed = F.size("_errors") > 0
+    path = scratch_path(spark, "lines")
+    parsed.select(
+        "_file", "_split", "_position", F.when(failed, F.col("_line")).alias("_line"), F.when(failed, F.col("_errors")).alias("_errors")
+    ).write.mode("errorifexists").parquet(path)
+    lines = spark.read.parquet(path)
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("_file", "_split")
+        .agg(F.min("_position").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .select("_file", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    )
+    return (
+        lines.where(F.col("_errors").isNotNull())
+        .join(splits, ["_file", "_split"])
+        .select(
+            F.lit(table).alias("table_name"),
+            (F.col("_before") + F.col("_position") - F.col("_first")).alias("line_no"),
+            F.explode("_errors").alias("_e"),
+            F.col("_line").alias("line"),
+        )
+        .select("table_name", "line_no", "_e.column_name", "_e.reason", "line")
+    )
 
 
 def read_psv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from decimal import Decimal as D
 
 from souqstar.schema import SOURCE_TABLES
-from souqstar.sources.load import load_counts, reload_returns, source_load
+from souqstar.sources.load import reload_returns, source_load
 from souqstar.sources.psv import parse_psv, read_psv, rejected_fields
 from souqstar.sources.tables import read_table
 
@@ -96,20 +96,46 @@ def test_line_numbers_across_many_splits(spark, tmp_path):
     # A file cut into many small splits still numbers every line exactly.
     header = "|".join(SOURCE_TABLES["categories"].column_names)
     lines = [header] + [f"K{i:04d}|Category {i}" for i in range(1, 3001)]
-    lines[1500] = "K1500|too|many"
+    bad = [1, *range(7, 3000, 7), 3000]
+    for i in bad:
+        lines[i] = f"K{i:04d}|too|many"
     path = write(str(tmp_path / "categories.psv"), lines)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         parsed = parse_psv(spark, path, SOURCE_TABLES["categories"])
         assert parsed.rdd.getNumPartitions() > 5
-        rejects = [(r.line_no, r.reason) for r in rejected_fields(parsed, "categories").collect()]
-        assert rejects == [(1500, "field_count")]
-        got = sorted(r.line_no for r in parsed.select("line_no").collect())
-        assert got == list(range(1, 3001))
+        rejects = rejected_fields(parsed, "categories").collect()
+        assert sorted((r.line_no, r.reason, r.line) for r in rejects) == [(i, "field_count", lines[i]) for i in bad]
+        loaded = sorted(r.category_id for r in read_psv(spark, path, SOURCE_TABLES["categories"]).collect())
+        assert loaded == [f"K{i:04d}" for i in range(1, 3001) if i not in set(bad)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_part_files_with_headers_of_their_own(spark, tmp_path):
+    header = "|".join(SOURCE_TABLES["categories"].column_names)
+    folder = tmp_path / "categories.psv"
+    write(str(folder / "part-1"), [header, "K1|One", "K2|x|y"], bom=True)
+    write(str(folder / "part-2"), [header, "K3|Three", "", header, "K4|a|b"])
+    spec = SOURCE_TABLES["categories"]
+    assert sorted(r.category_id for r in read_psv(spark, str(folder), spec).collect()) == ["K1", "K3"]
+    rejects = rejected_fields(parse_psv(spark, str(folder), spec), "categories").collect()
+    assert sorted((r.line, r.line_no) for r in rejects) == [("", 2), ("K2|x|y", 2), ("K4|a|b", 4)]
+
+
+def test_reading_is_one_pass_without_join_or_shuffle(spark, tmp_path):
+    path = write(str(tmp_path / "addresses.psv"), [ADDRESS_HEADER, "A1|C1|Cairo|Cairo|Zone 1|01234|1"])
+    plan = read_psv(spark, path, SOURCE_TABLES["addresses"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+
+
+def test_empty_extract(spark, tmp_path):
+    for name, text in {"nothing": "", "header": ADDRESS_HEADER + "\r\n"}.items():
+        path = tmp_path / f"{name}.psv"
+        path.write_bytes(text.encode())
+        assert read_psv(spark, str(path), SOURCE_TABLES["addresses"]).count() == 0
+
+
 def _write_all(extract_dir, returns_lines):
     """Tiny made-up extracts of all twelve tables."""
     base = {name: ["|".join(spec.column_names)] for name, spec in SOURCE_TABLES.items()}
@@ -141,7 +167,7 @@ def test_source_load_counts_and_repair(spark, tmp_path):
     assert returns["R2"].refund_amount_egp == D("0.00") and returns["R2"].return_date is None
     again = {r.table: r.rows_loaded for r in source_load(spark, extracts, out).collect()}
     assert again == {k: v[2] for k, v in counts.items()}
-    assert load_counts(spark, out).count() == 12
+    assert len(counts) == 12
 
 
 def test_returns_reload_dedups_and_replaces(spark, tmp_path):
