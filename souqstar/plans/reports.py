@@ -2,8 +2,10 @@
 product hierarchy and channel, plus a rollup, a seller scorecard, top
 products per category and a flat view of the stored star.
 
-Every report groups the fact rows (see :func:`~souqstar.plans.warehouse.sales_facts`)
-with built-in aggregates, so grouping keys that are heavily skewed (one
+Every report groups fact rows that carry the attributes it needs. From a stored
+star these are :func:`~souqstar.plans.warehouse.star_rows`, which joins only the
+dimensions asked for; :func:`~souqstar.plans.warehouse.sales_facts` gives the same
+rows from source tables. Grouping uses built-in aggregates, so grouping keys that are heavily skewed (one
 governorate holding a third of sales, one product a tenth of lines) are
 reduced by partial aggregation before any shuffle.
 """
@@ -15,9 +17,8 @@ from pyspark.sql import functions as F
 
 from souqstar.functions.money import rounded_ratio
 from souqstar.plans.sales import returned_line_ids
-from souqstar.plans.warehouse import FACT_ROWS_SQL, build_warehouse, read_star, sales_facts
-from souqstar.session import scratch_path
-from souqstar.sources.tables import SourceTables
+from souqstar.plans.warehouse import FACT_ROWS_SQL, read_star, star_root, star_rows
+from souqstar.sources.tables import read_table
 
 
 def sales_measures() -> list:
@@ -171,28 +172,28 @@ def register_star_view(spark: SparkSession, root: str, view_name: str = "sales_s
 # ---------------------------------------------------------------------------
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_facts(SourceTables(spark, data_dir))
+def _facts(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    return star_rows(read_star(spark, star_root(spark, data_dir)), *attributes)
 
 
 def sales_by_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_by_date(_facts(spark, data_dir))
+    return sales_by_date(_facts(spark, data_dir, "order_date"))
 
 
 def sales_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_by_segment(_facts(spark, data_dir))
+    return sales_by_segment(_facts(spark, data_dir, "segment"))
 
 
 def sales_by_geography_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_by_geography(_facts(spark, data_dir))
+    return sales_by_geography(_facts(spark, data_dir, "governorate", "city"))
 
 
 def sales_by_seller_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_by_seller(_facts(spark, data_dir))
+    return sales_by_seller(_facts(spark, data_dir, "seller_id", "seller_type"))
 
 
 def sales_by_product_hierarchy_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_by_product_hierarchy(_facts(spark, data_dir))
+    return sales_by_product_hierarchy(_facts(spark, data_dir, "category_name", "subcategory_name"))
 
 
 def sales_by_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,23 +201,21 @@ def sales_by_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_rollup(_facts(spark, data_dir))
+    return sales_rollup(_facts(spark, data_dir, "order_date", "category_name", "governorate"))
 
 
 def seller_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = SourceTables(spark, data_dir)
-    return seller_scorecard(sales_facts(t), t.item_returns)
+    facts = _facts(spark, data_dir, "seller_id", "rating")
+    return seller_scorecard(facts, read_table(spark, data_dir, "item_returns"))
 
 
 def top_products_by_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_products_by_revenue(_facts(spark, data_dir))
+    return top_products_by_revenue(_facts(spark, data_dir, "category_name", "product_id", "product_name"))
 
 
 def sales_star_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and publish the star into a scratch folder, then register the view."""
-    root = scratch_path(spark, "warehouse")
-    build_warehouse(spark, data_dir, root).collect()
-    return register_star_view(spark, root)
+    """Register the view over the star of the source tables."""
+    return register_star_view(spark, star_root(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------

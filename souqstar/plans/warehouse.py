@@ -27,7 +27,7 @@ from souqstar.operators.spine import date_bounds, date_spine
 from souqstar.operators.versions import current_customers, current_lines, current_orders
 from souqstar.schema import BUSINESS_KEYS, FACT_FOREIGN_KEYS, STAR_TABLES
 from souqstar.session import run_concurrently, scratch_path
-from souqstar.sources.tables import SourceTables, current_version, new_folder, publish, read_table
+from souqstar.sources.tables import SourceTables, current_version, new_folder, publish, read_table, table_state
 
 STAR_NAMES = ("dim_date", "dim_customer", "dim_seller", "dim_geo", "dim_product", "fact_sales")
 
@@ -346,6 +346,60 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_root: str) -> DataFr
     return out
 
 
+STAR_SOURCES = (
+    "categories",
+    "subcategories",
+    "customers",
+    "addresses",
+    "sellers",
+    "products",
+    "order_headers",
+    "order_items",
+)
+
+# Where this process published a star, by application, source folder and state
+# of the source tables.
+_STARS: dict[tuple, str] = {}
+
+
+def star_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder with the published star of the source tables in ``data_dir``.
+
+    The first call builds it in the shared work folder. Later calls in the same
+    application reuse it until one of the source tables is replaced."""
+    states = tuple(table_state(spark, data_dir, name) for name in STAR_SOURCES)
+    key = (spark.sparkContext.applicationId, data_dir, states)
+    if key not in _STARS:
+        root = scratch_path(spark, "warehouse")
+        build_warehouse(spark, data_dir, root)
+        _STARS[key] = root
+    return _STARS[key]
+
+
+def star_rows(star: dict[str, DataFrame], *attributes: str) -> DataFrame:
+    """Fact rows of a stored star with the given dimension ``attributes``.
+
+    Only dimensions that have one of them are joined. ``order_date`` is the date
+    of the calendar. An attribute that several dimensions have comes from the
+    smaller one."""
+    rows, missing = star["fact_sales"], set(attributes) - set(star["fact_sales"].columns)
+    for dim, key in (
+        ("dim_date", "date_key"),
+        ("dim_seller", "seller_key"),
+        ("dim_geo", "geo_key"),
+        ("dim_product", "product_key"),
+        ("dim_customer", "customer_key"),
+    ):
+        members = star[dim].withColumnRenamed("date", "order_date") if dim == "dim_date" else star[dim]
+        found = sorted(missing & set(members.columns))
+        if found:
+            rows = rows.join(members.select(key, *found), key)
+            missing -= set(found)
+    if missing:
+        raise ValueError(f"the star has no {sorted(missing)}")
+    return rows
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of source tables
 # ---------------------------------------------------------------------------

@@ -125,6 +125,12 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return _latest(spark, root, name) > 0 or path_exists(spark, table_path(root, name))
 
 
+def table_state(spark: SparkSession, root: str, name: str) -> int:
+    """A number that changes when table ``name`` is replaced."""
+    fs, path = _fs(spark, table_path(root, name))
+    return _latest(spark, root, name) or int(fs.getFileStatus(path).getModificationTime())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan stored table ``name`` under ``root``."""
     version = current_version(spark, root, name)

@@ -46,6 +46,20 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<order_item_id:string,order_id:string,quantity:int,unit_price_egp:decimal(18,2),ingested_at:timestamp>" in text
 
 
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (reports.sales_by_channel_job, {"fact_sales"}),
+        (reports.sales_by_segment_job, {"fact_sales", "dim_customer"}),
+        (reports.sales_by_seller_job, {"fact_sales", "dim_seller"}),
+        (reports.sales_rollup_job, {"fact_sales", "dim_date", "dim_geo", "dim_product"}),
+    ],
+)
+def test_reports_read_only_the_star_tables_they_group_by(spark, sf_small, job, tables):
+    folders = {file.split("/")[-2] for file in job(spark, sf_small).inputFiles()}
+    assert folders == {f"{table}.parquet" for table in tables}
+
+
 def test_version_pick_limits_before_shuffle(spark, sf_small):
     t = SourceTables(spark, sf_small)
     from souqstar.operators.versions import current_orders
