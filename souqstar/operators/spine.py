@@ -23,10 +23,3 @@ def date_spine(bounds: DataFrame, start: str = "start_date", end: str = "end_dat
     return bounds.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
         F.explode(F.sequence(F.col(start), F.col(end), F.expr("interval 1 day"))).alias("date")
     )
-
-
-def month_spine(bounds: DataFrame, start: str = "start_month", end: str = "end_month") -> DataFrame:
-    """First day of every month from ``start`` to ``end`` inclusive, as ``month``."""
-    return bounds.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
-        F.explode(F.sequence(F.col(start), F.col(end), F.expr("interval 1 month"))).alias("month")
-    )

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from souqstar.functions.money import line_revenue, rounded_ratio
 from souqstar.functions.status import canonical_status, status_is, status_is_not
-from souqstar.operators.spine import month_spine
 from souqstar.operators.versions import current_customers, current_lines, current_orders
 from souqstar.plans.sales import (
     CURRENT_VERSIONS_SQL,
@@ -144,22 +143,33 @@ def monthly_gmv_trend(order_headers: DataFrame, order_items: DataFrame) -> DataF
     month with sales (empty months as 0), with the previous month's value and
     month-over-month growth.
 
-    The months are a spine generated from the bounds; the previous month is
-    an equi-join on ``add_months(month, 1)``, so nothing is ordered in a
-    single partition."""
+    The sales are read once and summed to months. The months then fit in one row
+    (a calendar has few), from which the gaps are filled."""
     lines = sales_lines(order_headers, order_items, ("order_date",))
     monthly = lines.groupBy(F.trunc("order_date", "month").alias("month")).agg(
         F.sum(line_revenue()).cast("decimal(38,2)").alias("gmv")
     )
-    bounds = monthly.agg(F.min("month").alias("start_month"), F.max("month").alias("end_month"))
-    filled = month_spine(bounds).join(monthly, "month", "left").select(
-        "month", F.coalesce("gmv", F.lit(0).cast("decimal(38,2)")).alias("gmv")
+    calendar = monthly.where(F.col("month").isNotNull()).agg(
+        F.min("month").alias("first"),
+        F.max("month").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("month", "gmv"))).alias("by_month"),
+    )
+
+    def gmv_of(month):
+        return F.coalesce(F.try_element_at("by_month", month), F.lit(0).cast("decimal(38,2)"))
+
+    month = F.col("month")
+    months = calendar.select(
+        F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"), "first", "by_month"
+    ).select(
+        "month",
+        gmv_of(month).alias("gmv"),
+        F.when(month > F.col("first"), gmv_of(F.add_months(month, -1))).alias("prev_gmv"),
     )
-    previous = filled.select(F.add_months("month", 1).alias("month"), F.col("gmv").alias("prev_gmv"))
     growth = F.when(
         F.col("prev_gmv").isNull() | (F.col("prev_gmv") == 0), F.lit(None).cast("double")
     ).otherwise((F.col("gmv") - F.col("prev_gmv")).cast("double") / F.col("prev_gmv").cast("double"))
-    return filled.join(previous, "month", "left").select("month", "gmv", "prev_gmv", growth.alias("growth"))
+    return months.withColumn("growth", growth)
 
 
 def customer_order_summary(order_headers: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -191,16 +191,21 @@ def sales_for_governorate(
     """Sales of the governorate groups equal to ``name`` ignoring case and
     trailing blanks; no row when nothing matches.
 
-    The group filter depends only on the grouping key, so it is applied to
-    addresses before the join and reaches the scan."""
-    by_address = _sales_by_address(order_headers, order_items)
+    Orders are cut down to those shipped to matching addresses before they meet
+    the lines."""
     places = addresses.where(status_is("governorate", name)).select(
         F.col("address_id").alias("ship_to_address_id"), "governorate"
     )
+    orders = (
+        orders_not_cancelled(order_headers)
+        .select("order_id", "ship_to_address_id")
+        .join(places, "ship_to_address_id", "inner")
+    )
     return (
-        by_address.join(places, "ship_to_address_id", "inner")
+        current_lines(order_items)
+        .join(orders, "order_id", "inner")
         .groupBy("governorate")
-        .agg(F.sum("sales").cast("decimal(38,2)").alias("sales"))
+        .agg(F.sum(line_revenue()).cast("decimal(38,2)").alias("sales"))
         .orderBy(F.desc("sales"), F.asc("governorate"))
     )
 

@@ -66,3 +66,8 @@ def test_version_pick_limits_before_shuffle(spark, sf_small):
 
     text = plan_text(current_orders(t.order_headers))
     assert "WindowGroupLimit" in text
+
+
+def test_monthly_trend_reads_each_table_once(spark, sf_small):
+    text = plan_text(operations.monthly_gmv_trend_job(spark, sf_small))
+    assert text.count("ReadSchema") == 2
