@@ -1,6 +1,8 @@
 """Address filter, archives and chat formatting on small made-up rows."""
 
 import hashlib
+import itertools
+import math
 
 import pytest
 
@@ -38,6 +40,22 @@ def test_classifier_learns_words_that_go_with_unwanted_ones(spark):
     assert addresses.judge_addresses(pages.limit(0)).collect() == []
 
 
+def test_rare_words_count_in_a_table_of_many_words(spark):
+    # Made-up addresses: "casino" and "bonus" are rarer than 110,592 other words.
+    letters = "abcdefghijklmnopqrstuvwxyzäöüßéèêàçñøåœæłšžčřďťňőűğıþð"[:48]
+    fill = ["".join(word) for word in itertools.product(letters, repeat=3)]
+    urls = ["http://casinobonus.org/", "http://freebonus.org/", f"http://abc.org/{'/'.join(fill * 2)}"]
+    title = f"<title>{' '.join(fill * 3)} free bonus free bonus</title>"
+    pages = spark.createDataFrame([(i, url, title if i == 2 else "") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    found = {row.page_id: row for row in addresses.judge_addresses(pages, {}).collect()}
+    assert found[0].odds > found[1].odds > found[2].odds
+    # Hosts have four words: "bonus" is in an unwanted and a wanted one, "free" and "abc" only in wanted ones.
+    words = len(fill) + 4
+    bad, good = 2 + words, 3 + 2 * len(fill) + words
+    weight = lambda b, g: math.log((b + 1) / bad) - math.log((g + 1) / good)
+    assert found[1].odds == pytest.approx(math.log(1 / 2) + weight(0, 1) + weight(1, 1))
+
+
 @pytest.mark.parametrize("min_revisit", [0, 10])
 def test_archives_round_trip(spark, tmp_path, min_revisit):
     html = [None, "", "<p>long enough</p>", "<p>é</p>\r\n\r\nWARC/1.1", "<p>long enough</p>", "x" * 300_000, "short", "short"]
