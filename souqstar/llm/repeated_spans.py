@@ -9,9 +9,11 @@ short phrases that many texts share stay. From each sentence the shortest such
 run forwards and the shortest backwards is taken, so a repeated passage is
 covered from its first whole sentence to its last. Passages are often pasted
 into the middle of a sentence. A sentence therefore also begins at a word with
-a capital letter, and one of more than ``WORDS`` words is cut after commas and
-after one word in eight, chosen by its hash, so the cuts are the same wherever
-the passage stands.
+a capital letter, and every stretch of ``WORDS`` words in it has a cut: after its
+last comma or else after the word whose hash is the smallest. The cuts are thus
+the same wherever the passage stands, but for the first and last few words, and
+one of ``6 * WORDS`` words always has three whole sentences. In scripts without
+spaces each character counts as a word, and so does each part of a very long word.
 
 A null or empty text stays as it is, and so does a text with a null id. Rows
 that repeat an id count as one document and are cut alike. A text of which
@@ -24,12 +26,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -39,34 +41,46 @@ from souqstar.session import ship_package
 
 SENTENCES = 3
 CHARACTERS = 80
-WORDS = 12
-
-_boundary = regex.compile(r"(?<=[.!?…])\s+|\n\s*|\s+(?=\p{Lu})|[。！？]\s*")
-_words = re.compile(r"\s*\S+\s*").findall
-
-
-def _cut_long(sentence: str) -> list[str]:
-    parts, begun = [], []
-    for word in _words(sentence):
-        begun.append(word)
-        bare = word.strip()
-        if bare[-1] in ",;:" or not crc32(bare.encode()) & 7:
-            parts.append("".join(begun))
-            begun.clear()
-    return [*parts, "".join(begun)]
+WORDS = 8
+
+_stops, _wide_stops = frozenset(".!?…؟۔।॥።။។"), frozenset("。！？｡．")
+_commas = frozenset(",;:،؛、，；：､")
+# Thai to Burmese, Khmer, Tai, Japanese and Chinese with their marks.
+_UNSPACED = (
+    r"\u0e00-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u3001-\u312f\u31a0-\u31ff"
+    r"\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff"
+)
+_unspaced = re.compile(f"[{_UNSPACED}]").search
+_words = re.compile(r"\s*\S{1,40}\s*").findall
+_characters = re.compile(rf"\s*(?:[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,40}})\s*").findall
+
+
+@lru_cache(1 << 16)
+def _code(word: str) -> int:
+    """Hash (0 if it ends in a comma) and three bits: the word ends a sentence, has white
+    space after it, has a capital letter first."""
+    bare = word.strip()
+    last, space = bare[-1:], word[len(word.rstrip()) :]
+    ends = last in _wide_stops or "\n" in space or bool(space) and last in _stops
+    return (0 if last in _commas else crc32(bare.encode())) << 3 | ends << 2 | bool(space) << 1 | bare[:1].isupper()
 
 
 def cut_sentences(text: str) -> list[str]:
     """Sentences with the white space after them; joined they are ``text``."""
-    sentences, start = [], 0
-    for end in [*(match.end() for match in _boundary.finditer(text)), len(text)]:
-        part = text[start:end]
-        if part.count(" ") < WORDS:
-            sentences.append(part)
-        else:
-            sentences += _cut_long(part) if part.strip() else [part]
-        start = end
-    return [sentence for sentence in sentences if sentence]
+    find = _words if text.isascii() or not _unspaced(text) else _characters
+    words = find(text) or [text] * bool(text)
+    codes = np.array(list(map(_code, words)), np.int64)
+    cut = codes & 4 > 0
+    cut[:-1] |= (codes[:-1] & 2 > 0) & (codes[1:] & 1 > 0)
+    cut[-1:] = True
+    if len(words) >= WORDS:
+        # Of equal words in a stretch the last one counts as the smallest.
+        ranks = (codes >> 3 << 31) - np.arange(len(words))
+        count, sentence = len(words) - WORDS + 1, np.cumsum(cut) - cut
+        least = np.minimum.reduce([ranks[i : i + count] for i in range(WORDS)])
+        cut[-least[sentence[:count] == sentence[WORDS - 1 :]] & 0x7FFFFFFF] = True
+    ends = [0, *(np.flatnonzero(cut) + 1).tolist()]
+    return ["".join(words[start:end]) for start, end in zip(ends, ends[1:])]
 
 
 def sentence_runs(text: str) -> Iterator[tuple[int, int, int]]:
@@ -111,8 +125,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     rows = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     runs = rows.mapInArrow(_runs, T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL("run long, span long")]))
     place = F.struct("doc_id", "span")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = runs.join(first.select("run", "first"), "run").where(F.col("first") < place)
+    # One shuffle, so that texts are cut once.
+    first = F.first(place).over(Window.partitionBy("run").orderBy("doc_id", "span"))
+    later = runs.withColumn("first", first).where(F.col("first") < place)
     return later.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
 
 

@@ -139,6 +139,27 @@ def test_repeated_passages_go_and_other_texts_stay(spark):
     assert repeated_spans.remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_passages_inside_long_sentences_go(spark):
+    # Made-up words without marks or capitals, and made-up Chinese characters.
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(4, 8))) for _ in range(3000)]
+    texts, middles = [], []
+    for space, choices in [(" ", words)] * 60 + [("", [chr(c) for c in range(0x4E00, 0x5200)])] * 20:
+        some = lambda count: rng.choices(choices, k=count)
+        passage = some(51)
+        texts += [space.join(some(rng.randint(1, 30)) + passage + some(rng.randint(1, 30))) for _ in range(2)]
+        middles.append(space.join(passage[20:31]))
+    rows = {row.doc_id: row.text for row in repeated_spans.remove_repeats(frame(spark, texts)).collect()}
+    for i, middle in enumerate(middles):
+        assert rows[2 * i] == texts[2 * i]
+        assert middle not in rows[2 * i + 1]
+
+
+@pytest.mark.parametrize("text", ["यह एक है। वह दो है॥ हाँ", "یہ ایک ہے۔ وہ دو ہے؟ ہاں", "一。二！三"])
+def test_sentence_marks_of_other_scripts(text):
+    assert len(repeated_spans.cut_sentences(text)) == 3
+
+
 def brute_contamination(text, items):
     words, hit, found = contamination.words_of(text), set(), set()
     for item, content in items:
