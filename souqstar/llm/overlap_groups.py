@@ -244,7 +244,12 @@ def overlap_groups(docs: DataFrame) -> DataFrame:
     once = sets.join(points.select("point", "id"), "point").where("doc_id <=> id")
     keyed = once.select("point", F.explode("keys").alias("key")).repartition("key")
     shared = keyed.groupBy("key").agg(F.min("point").alias("first"), F.max("point").alias("last")).where("first != last")
-    clusters = _groups(stored(keyed.join(shared, "key").select("first", "point").distinct(), "equal-pieces"))
+    # A set meets the first set of each key, and these are thereby connected with each
+    # other. One link for the set and one for each of them say the same.
+    met = keyed.join(shared, "key").groupBy("point").agg(F.collect_set("first").alias("firsts"))
+    met = met.withColumn("first", F.array_min("firsts"))
+    links = met.select("first", "point").union(met.select("first", F.explode("firsts"))).distinct()
+    clusters = _groups(stored(links, "equal-pieces"))
     members = clusters.withColumnRenamed("component", "cluster").join(points, "point")
     sizes = members.groupBy("cluster").agg((1 + F.floor(F.sum("size") / LOAD)).alias("parts"))
     # In a cluster that fits one task, all sets are compared with all.
