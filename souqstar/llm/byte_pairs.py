@@ -15,15 +15,15 @@ import hashlib
 import os
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqstar.llm.texts import map_texts, read_documents
+from souqstar.llm.texts import KNOWN_LENGTH, kept, map_texts, read_documents
 from souqstar.llm.transducer import Transducer, Vocabulary, cut_text, split_words
 
-# Words whose ids are kept; about 250 MB.
+# Short words whose ids are kept; about 250 MB.
 MAX_WORDS = 1_000_000
 # Tokens decoded at once.
 DECODED = 4096
@@ -41,9 +41,11 @@ class Encoder(dict):
         for word in split_words(part):
             known = self.vocabulary.ids.get(word)
             ids.extend(self.transducer.run(word) if known is None else (known,))
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        self[part] = packed = ids.tobytes()
+        packed = ids.tobytes()
+        if len(part) <= KNOWN_LENGTH:
+            if len(self) >= MAX_WORDS:
+                self.clear()
+            self[part] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
@@ -84,11 +86,14 @@ def decode_stream(vocabulary: Vocabulary, ids: Sequence[int]) -> Iterator[str]:
     yield stream.close()
 
 
-@cache
-def encoder(ranks_path: str) -> Encoder:
+def _encoder(ranks_path: str) -> Encoder:
     return Encoder(Vocabulary.from_ranks(ranks_path))
 
 
+def encoder(ranks_path: str) -> Encoder:
+    return kept(_encoder, ranks_path)
+
+
 def _encode(ranks_path: str):
     coder = encoder(ranks_path)
 

@@ -22,14 +22,13 @@ size, so it may be larger than memory.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souqstar.llm.texts import read_documents, stored
+from souqstar.llm.texts import kept, read_documents, stored
 from souqstar.session import ship_package
 from souqstar.sources.tables import read_table
 
@@ -72,8 +71,7 @@ class Search:
             end += shift or 1
 
 
-@cache
-def searches(items: tuple[tuple[str | None, str], ...]) -> list[Search]:
+def _searches(items: tuple[tuple[str | None, str], ...]) -> list[Search]:
     strings: dict[int, dict] = {}
     for item, text in items:
         words = tuple(words_of(text))
@@ -88,7 +86,7 @@ def _search(items: tuple):
 
     def one(text: str | None, spans: list, found: list) -> tuple[int, list, list]:
         words, spans, found = words_of(text), list(spans), set(found)
-        for search in searches(items):
+        for search in kept(_searches, items):
             for start, ids in search.occurrences(words):
                 if spans and spans[-1] >> 32 <= start <= spans[-1] & 0xFFFFFFFF:
                     spans[-1] = spans[-1] >> 32 << 32 | max(spans[-1] & 0xFFFFFFFF, start + search.length)
@@ -112,14 +110,14 @@ def _search(items: tuple):
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Per row of ``docs``: ``row``, a struct of the columns ``keep`` (all by
-    default), ``n_words``, ``n_hit`` (words inside occurrences), ``items`` (ids, as
+    """Per row of ``docs``: ``row``, a struct of the columns ``keep`` (by default all but
+    the text), ``text``, ``n_words``, ``n_hit`` (words inside occurrences), ``items`` (ids, as
     strings, of the items with occurring test strings) and ``contaminated``."""
     ship_package(docs.sparkSession)
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     blocks = 1 + int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_LENGTH
     found = docs.select(
-        F.struct(*(keep or docs.columns)).alias("row"),
+        F.struct(*(keep or [c for c in docs.columns if c != "text"])).alias("row"),
         "text",
         F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<long>").alias("spans"),
@@ -152,13 +150,13 @@ def _summary(found: DataFrame) -> DataFrame:
         ),
         lambda total: total["hit"],
     )
-    counted = found.select("row", "n_words", ends.alias("n_hit"), "items")
+    counted = found.select("row", "text", "n_words", ends.alias("n_hit"), "items")
     return counted.withColumn("contaminated", F.expr(f"n_hit > 0 and {SHARE} * n_hit >= n_words"))
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns as they are, that are not contaminated."""
-    return find_benchmark(docs, benchmark).where("not contaminated").select("row.*")
+    return find_benchmark(docs, benchmark).where("not contaminated").select("row.*", "text").select(docs.columns)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from souqstar.llm.texts import read_documents
+from souqstar.llm.texts import read_documents, release
 from souqstar.session import ship_package
 
 SENTENCES = 3
@@ -106,6 +106,7 @@ def sentence_runs(text: str) -> Iterator[tuple[int, int, int]]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             ids, texts = batch.slice(start, 500).columns
@@ -142,6 +143,7 @@ def _remove(text: str | None, spans: list[int] | None) -> tuple[str | None, int]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)

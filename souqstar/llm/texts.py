@@ -15,6 +15,38 @@ from souqstar.sources.tables import read_table
 # Rows worked on at once; with their texts they take some MB.
 ROWS = 500
 
+# Tables of known words keep parts of texts up to this length. Longer ones, such as
+# sentences without spaces, rarely come again and would take much memory.
+KNOWN_LENGTH = 32
+
+# Python workers serve one operator after another. What an operator keeps for its
+# later tasks goes when the next one starts.
+_kept: dict = {}
+_used: set = set()
+
+
+def kept(make: Callable, *args):
+    """What ``make(*args)`` gives, made once for all tasks of this operator in the process."""
+    key = make, args
+    _used.add(key)
+    if key not in _kept:
+        release()
+        _kept[key] = make(*args)
+    return _kept[key]
+
+
+def release() -> None:
+    """Let go of what earlier operators kept."""
+    _kept.clear()
+
+
+def _begin(make: Callable[[], Callable[[list], list]]) -> Callable[[list], list]:
+    _used.clear()
+    work = make()
+    if not _used:
+        release()
+    return work
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
@@ -56,7 +88,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = None
         for whole in batches:
-            work = work or make()
+            work = work or _begin(make)
             for start in range(0, whole.num_rows, ROWS):
                 ids, texts = whole.slice(start, ROWS).columns
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, work(texts.to_pylist()))], made.names)
@@ -72,7 +104,7 @@ def filter_texts(docs: DataFrame, make: Callable[[], Callable[[list], list]], te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = None
         for whole in batches:
-            work = work or make()
+            work = work or _begin(make)
             for start in range(0, whole.num_rows, ROWS):
                 part = whole.slice(start, ROWS)
                 yield part.filter(pa.array(work(part.column(text_column).to_pylist()), pa.bool_()))

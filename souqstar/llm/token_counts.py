@@ -17,12 +17,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import cache, partial
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souqstar.llm.texts import map_texts, read_documents
+from souqstar.llm.texts import KNOWN_LENGTH, kept, map_texts, read_documents
 from souqstar.llm.transducer import CountingTransducer, Vocabulary, cut_text, split_words
 
 CHUNK = 1 << 15
@@ -51,9 +51,10 @@ class Counter(dict):
     def __missing__(self, part: str) -> int:
         pieces = self.special.split(part)
         count = len(pieces) - 1 + sum(self.transducer.run(word) for piece in pieces for word in split_words(piece))
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        self[part] = count
+        if len(part) <= KNOWN_LENGTH:
+            if len(self) >= MAX_WORDS:
+                self.clear()
+            self[part] = count
         return count
 
     def between(self, text: str) -> int:
@@ -91,9 +92,8 @@ class Counter(dict):
         return self.between(whole.head) + whole.count + self.between(whole.tail or "")
 
 
-@cache
 def counter(path: str) -> Counter:
-    return Counter(path)
+    return kept(Counter, path)
 
 
 def _count(path: str, limit: int):

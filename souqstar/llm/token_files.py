@@ -27,20 +27,20 @@ import re
 import struct
 import uuid
 from array import array
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from souqstar.llm.texts import fixed_sample, read_documents, stored
-from souqstar.llm.transducer import cut_text
+from souqstar.llm.texts import KNOWN_LENGTH, fixed_sample, kept, read_documents, stored
+from souqstar.llm.transducer import Vocabulary, cut_text
 from souqstar.session import scratch_path, ship_package
 
 MAGIC = b"TOKENS01"
@@ -54,12 +54,13 @@ SAMPLE_IDS = 2048
 DICTIONARY_SIZE = 64 << 10
 
 MAX_WORDS = 1_000_000
-BATCH = 4096  # new words given to the library at once
+BATCH = 4096  # new words encoded at once
 _NULL = -(1 << 63)
 
 
 # White space that keeps a text from being cut at single blanks and line ends.
 _UNUSUAL = ["  ", " \n", "\n ", "\n\n", *"\t\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
+_plain = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+").fullmatch
 _punctuated = re.compile(r"(.*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff])([,.;:!?%$&*#]+)", re.DOTALL).fullmatch
 
 
@@ -67,7 +68,8 @@ class WordIds(dict):
     """Ids of the parts that ``cut_text`` makes of texts, by the tokenizers
     library. Its words never run across such parts, nor from a letter into the
     punctuation after it, so whole texts get the same ids as in one call, and a
-    word that comes again is looked up."""
+    word that comes again is looked up. New words of Latin letters go through the
+    tiktoken library with the same vocabulary, which is several times faster."""
 
     def __init__(self, path: str):
         # Texts are spread over tasks already; threads of the library's own add nothing.
@@ -76,8 +78,13 @@ class WordIds(dict):
         vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
         self.begins[[number for token, number in vocabulary.items() if token[0] == "\u0120"]] = True  # a blank
+        words = Vocabulary.from_json(path)
+        self.plain = None
+        if words.joins_by_id() and not any(map(_plain, (t.content for t in self.tokenizer.get_added_tokens_decoder().values()))):
+            self.plain = tiktoken.Encoding("plain", pat_str=r" ?\p{L}+", mergeable_ranks=words.ids, special_tokens={})
         # Ids of parts by what comes after their blank; a line end has none before it.
         self.later: dict[str, bytes] = {}
+        self.long: list[str] = []  # those of them that are not kept
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= MAX_WORDS:
@@ -86,7 +93,8 @@ class WordIds(dict):
             ids = self[found[1]] + self[found[2]]
         else:
             ids = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
-        self[part] = ids
+        if len(part) <= KNOWN_LENGTH:
+            self[part] = ids
         return ids
 
     def _learn(self, parts: list[str]) -> None:
@@ -95,24 +103,38 @@ class WordIds(dict):
         later = self.later
         if len(later) >= MAX_WORDS:
             later.clear()
-        new = {part: _punctuated(part) for part in set(parts).difference(later)}
-        words = []
+        new = {part: _punctuated(part) for part in parts if part not in later}
+        plain, words = [], []
         for word in {found[1] if found else part for part, found in new.items()}.difference(later):
             if word[:1] in ("", "\n"):
                 later[word] = self[word or " "]
+            elif self.plain and _plain(word):
+                plain.append(word)
             else:
                 words.append(word)
-        for start in range(0, len(words), BATCH):
-            some = words[start : start + BATCH]
-            [made] = self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)
-            ids = np.array(made.ids, "<u4")
-            begins = (4 * np.flatnonzero(self.begins[ids])).tolist()
-            data = ids.tobytes()
-            for word, first, end in zip(some, begins, [*begins[1:], len(data)], strict=True):
-                later[word] = data[first:end]
+        for some, encode in [(plain, self._encode_plain), (words, self._encode_any)]:
+            for start in range(0, len(some), BATCH):
+                self._learn_words(some[start : start + BATCH], encode)
         for part, found in new.items():
             if found:
                 later[part] = later[found[1]] + self[found[2]]
+                if len(part) > KNOWN_LENGTH:
+                    self.long.append(part)
+
+    def _encode_plain(self, text: str) -> list[int]:
+        return self.plain.encode_ordinary(text)
+
+    def _encode_any(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _learn_words(self, words: list[str], encode: Callable[[str], list[int]]) -> None:
+        ids = np.array(encode(" " + " ".join(words)), "<u4")
+        begins = (4 * np.flatnonzero(self.begins[ids])).tolist()
+        data = ids.tobytes()
+        for word, first, end in zip(words, begins, [*begins[1:], len(data)], strict=True):
+            self.later[word] = data[first:end]
+            if len(word) > KNOWN_LENGTH:
+                self.long.append(word)
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
@@ -121,12 +143,14 @@ class WordIds(dict):
         # The usual case: the same parts, cut faster.
         first, *later = text.replace("\n", " \n").split(" ")
         self._learn(later)
-        return (self[first] if first else b"") + b"".join(map(self.later.__getitem__, later))
+        ids = (self[first] if first else b"") + b"".join(map(self.later.__getitem__, later))
+        while self.long:
+            self.later.pop(self.long.pop(), None)
+        return ids
 
 
-@cache
 def word_ids(path: str) -> WordIds:
-    return WordIds(path)
+    return kept(WordIds, path)
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:

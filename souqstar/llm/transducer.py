@@ -111,6 +111,11 @@ class Vocabulary:
             return self.ids.get(self.tokens[a] + self.tokens[b])
         return self._pairs.get((a, b))
 
+    def joins_by_id(self) -> bool:
+        """Whether the join that makes a token comes before those of all higher ids."""
+        made = [self.ids[self.tokens[a] + self.tokens[b]] for a, b in self._pairs or ()]
+        return made == sorted(made)
+
     def parts(self, token: int) -> tuple[int, int, int] | None:
         """The rank of the join that made ``token``, and the two tokens joined."""
         if token not in self._parts:
