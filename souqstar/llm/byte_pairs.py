@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from souqstar.llm.texts import KNOWN_LENGTH, kept, map_texts, read_documents
 from souqstar.llm.transducer import Transducer, Vocabulary, cut_text, split_words
 
-# Short words whose ids are kept; about 250 MB.
-MAX_WORDS = 1_000_000
+# Short words whose ids are kept; about 130 MB.
+MAX_WORDS = 500_000
 # Tokens decoded at once.
 DECODED = 4096
 
