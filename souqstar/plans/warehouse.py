@@ -9,8 +9,8 @@ address, product (with its subcategory and category) and seller exist.
 
 The build stages all six tables in one fresh folder, checks them (unique
 keys, unique business keys, every fact key resolving), and only then
-publishes the folder with a single rename, so readers see either the whole
-previous star or the whole new one; a failed check leaves the previous star.
+publishes a pointer to the folder, so readers see either the whole previous
+star or the whole new one; a failed check leaves the previous star.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from souqstar.operators.spine import date_bounds, date_spine
 from souqstar.operators.versions import current_customers, current_lines, current_orders
 from souqstar.schema import BUSINESS_KEYS, FACT_FOREIGN_KEYS, STAR_TABLES
 from souqstar.session import run_concurrently, scratch_path
+from souqstar.sources.table_sets import TableSet
 from souqstar.sources.tables import SourceTables, current_version, new_folder, publish, read_table, table_state
 
 STAR_NAMES = ("dim_date", "dim_customer", "dim_seller", "dim_geo", "dim_product", "fact_sales")
@@ -45,37 +46,46 @@ def dim_date(orders: DataFrame) -> DataFrame:
     return date_spine(date_bounds(orders, "order_date")).select(*calendar_columns("date"))
 
 
-def dim_customer(customers: DataFrame) -> DataFrame:
+def dim_customer_members(customers: DataFrame) -> DataFrame:
     """One member per customer id from its latest version; personal data left out."""
-    members = current_customers(customers).select(
+    return current_customers(customers).select(
         "customer_id", "gender", "segment", "signup_date", "is_prime", "birth_year"
     )
-    return with_dense_key(members, "customer_id", "customer_key").select(
+
+
+def dim_customer(customers: DataFrame) -> DataFrame:
+    return with_dense_key(dim_customer_members(customers), "customer_id", "customer_key").select(
         *STAR_TABLES["dim_customer"].column_names
     )
 
 
-def dim_seller(sellers: DataFrame) -> DataFrame:
+def dim_seller_members(sellers: DataFrame) -> DataFrame:
     """One member per seller id; a rating that does not fit ``decimal(3,2)``
     becomes NULL. The seller's name is left out."""
-    members = sellers.dropDuplicates(["seller_id"]).select(
+    return sellers.dropDuplicates(["seller_id"]).select(
         "seller_id",
         "seller_type",
         F.col("rating").try_cast("decimal(3,2)").alias("rating"),
         "onboard_date",
     )
-    return with_dense_key(members, "seller_id", "seller_key").select(
+
+
+def dim_seller(sellers: DataFrame) -> DataFrame:
+    return with_dense_key(dim_seller_members(sellers), "seller_id", "seller_key").select(
         *STAR_TABLES["dim_seller"].column_names
     )
 
 
-def dim_geo(addresses: DataFrame) -> DataFrame:
+def dim_geo_members(addresses: DataFrame) -> DataFrame:
     """One member per address (identical places at different addresses stay
     separate); owner and default flag left out."""
-    members = addresses.dropDuplicates(["address_id"]).select(
+    return addresses.dropDuplicates(["address_id"]).select(
         "address_id", "governorate", "city", "district", "postal_code"
     )
-    return with_dense_key(members, "address_id", "geo_key").select(
+
+
+def dim_geo(addresses: DataFrame) -> DataFrame:
+    return with_dense_key(dim_geo_members(addresses), "address_id", "geo_key").select(
         *STAR_TABLES["dim_geo"].column_names
     )
 
@@ -143,7 +153,7 @@ def with_measures(lines: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(
+def fact_rows_with_keys(
     order_headers: DataFrame,
     order_items: DataFrame,
     dim_customer_df: DataFrame,
@@ -151,12 +161,12 @@ def fact_sales(
     dim_product_df: DataFrame,
     dim_seller_df: DataFrame,
 ) -> DataFrame:
-    """The sales fact with surrogate keys looked up in the given dimensions.
+    """Fact rows, but for ``sales_key``, with surrogate keys looked up in the given
+    dimensions.
 
     Order-level keys (customer, geography) are attached to the orders before
     they meet the lines, so those lookups run at order grain; the product and
-    its owning seller are resolved once per product and joined to the lines.
-    ``sales_key`` numbers the rows by ``order_item_id``."""
+    its owning seller are resolved once per product and joined to the lines."""
     orders = (
         fact_orders(order_headers)
         .join(dim_customer_df.select("customer_id", "customer_key"), "customer_id", "inner")
@@ -172,9 +182,21 @@ def fact_sales(
     lines = current_lines(order_items).select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price_egp", "discount_pct"
     )
-    rows = with_measures(
-        lines.join(orders, "order_id", "inner").join(product_keys, "product_id", "inner")
-    ).withColumn("date_key", date_key("order_date"))
+    rows = with_measures(lines.join(orders, "order_id", "inner").join(product_keys, "product_id", "inner"))
+    columns = [c for c in STAR_TABLES["fact_sales"].column_names if c != "sales_key"]
+    return rows.withColumn("date_key", date_key("order_date")).select(columns)
+
+
+def fact_sales(
+    order_headers: DataFrame,
+    order_items: DataFrame,
+    dim_customer_df: DataFrame,
+    dim_geo_df: DataFrame,
+    dim_product_df: DataFrame,
+    dim_seller_df: DataFrame,
+) -> DataFrame:
+    """The sales fact; ``sales_key`` numbers the rows by ``order_item_id``."""
+    rows = fact_rows_with_keys(order_headers, order_items, dim_customer_df, dim_geo_df, dim_product_df, dim_seller_df)
     keyed = with_dense_key(rows, "order_item_id", "sales_key", key_type="bigint")
     return keyed.select(*STAR_TABLES["fact_sales"].column_names)
 
@@ -269,6 +291,9 @@ def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     version = current_version(spark, root, "star")
     if version is None:
         raise FileNotFoundError(f"no star was published under {root}")
+    if "schemas" in version:
+        star = TableSet(spark, root, "star")
+        return {name: star.read(name) for name in STAR_NAMES}
     base = f"{root.rstrip('/')}/{version['folders']['']}"
     return {name: read_table(spark, base, name) for name in STAR_NAMES}
 

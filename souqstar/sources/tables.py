@@ -57,7 +57,7 @@ def _pointers(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/_current/{name}"
 
 
-def _latest(spark: SparkSession, root: str, name: str) -> int:
+def pointer_number(spark: SparkSession, root: str, name: str) -> int:
     """Number of the pointer in force; 0 if there is none."""
     fs, folder = _fs(spark, _pointers(root, name))
     if not fs.exists(folder):
@@ -77,7 +77,7 @@ def _pointer(spark: SparkSession, root: str, name: str, number: int) -> dict:
 
 def current_version(spark: SparkSession, root: str, name: str) -> dict | None:
     """What the pointer in force says, or None for a table never published here."""
-    number = _latest(spark, root, name)
+    number = pointer_number(spark, root, name)
     return _pointer(spark, root, name, number) if number else None
 
 
@@ -85,7 +85,7 @@ def publish(spark: SparkSession, root: str, name: str, version: dict, after: int
     """Make ``version`` the current one: its ``folders`` (partition value or "" to
     path under ``root``) and whatever else readers need. ``after`` is the number
     of the pointer that ``version`` builds on, if it builds on one."""
-    number = 1 + (_latest(spark, root, name) if after is None else after)
+    number = 1 + (pointer_number(spark, root, name) if after is None else after)
     folder = _pointers(root, name)
     fs, draft = _fs(spark, f"{folder}/_{uuid.uuid4().hex}.json")
     stream = fs.create(draft)
@@ -122,13 +122,13 @@ def new_folder(root: str, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    return _latest(spark, root, name) > 0 or path_exists(spark, table_path(root, name))
+    return pointer_number(spark, root, name) > 0 or path_exists(spark, table_path(root, name))
 
 
 def table_state(spark: SparkSession, root: str, name: str) -> int:
     """A number that changes when table ``name`` is replaced."""
     fs, path = _fs(spark, table_path(root, name))
-    return _latest(spark, root, name) or int(fs.getFileStatus(path).getModificationTime())
+    return pointer_number(spark, root, name) or int(fs.getFileStatus(path).getModificationTime())
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -197,6 +197,17 @@ def replace_table(
     return read_table(spark, root, name)
 
 
+def write_partitions(content: DataFrame, root: str, name: str, partition_col: str) -> dict[str, str]:
+    """Write ``content`` and return a folder, as a path under ``root``, for each value of
+    ``partition_col``."""
+    written = _write(content, root, name, [partition_col])
+    fs, path = _fs(content.sparkSession, f"{root.rstrip('/')}/{written}")
+    found = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    fresh = {part.partition("=")[2]: f"{written}/{part}" for part in found if part.startswith(f"{partition_col}=")}
+    _WRITTEN.update(f"{root.rstrip('/')}/{folder}" for folder in fresh.values())
+    return fresh
+
+
 def replace_partitions(
     spark: SparkSession,
     content: DataFrame,
@@ -217,13 +228,9 @@ def replace_partitions(
     large partition is spread over many tasks."""
     if cluster_by:
         content = content.repartitionByRange(F.col(partition_col), F.col(cluster_by))
-    number = _latest(spark, root, name)
+    number = pointer_number(spark, root, name)
     folders = _pointer(spark, root, name, number)["folders"] if number else {}
-    written = _write(content, root, name, [partition_col])
-    fs, path = _fs(spark, f"{root.rstrip('/')}/{written}")
-    found = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
-    fresh = {part.partition("=")[2]: f"{written}/{part}" for part in found if part.startswith(f"{partition_col}=")}
-    _WRITTEN.update(f"{root.rstrip('/')}/{folder}" for folder in fresh.values())
+    fresh = write_partitions(content, root, name, partition_col)
     kept = {value: folder for value, folder in folders.items() if value not in {*map(str, partitions), *fresh}}
     version = {"folders": kept | fresh, "schema": content.schema.jsonValue(), "partition": partition_col}
     publish(spark, root, name, version, after=number)
