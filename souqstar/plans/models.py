@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,19 +37,23 @@ NUMERIC = ("quantity", "log_price", "discount", "rating", "is_prime", "is_fragil
 def line_features(t: SourceTables) -> DataFrame:
     """Current lines of current orders with the attributes the model uses,
     the order's status and ``returned`` (at least one claim)."""
-    orders = current_orders(t.order_headers).select(
-        "order_id", "customer_id", "channel", "payment_method", "order_status"
-    )
+    # Customers join at order grain and sellers at product grain, so lines meet two joins.
     customers = current_customers(t.customers).select(
         "customer_id", "segment", F.col("is_prime").cast("double").alias("is_prime")
     )
+    orders = (
+        current_orders(t.order_headers)
+        .select("order_id", "customer_id", "channel", "payment_method", "order_status")
+        .join(customers, "customer_id", "left")
+    )
+    sellers = t.sellers.dropDuplicates(["seller_id"]).select(
+        "seller_id", "seller_type", F.col("rating").cast("double").alias("rating")
+    )
     products = (
         t.products.dropDuplicates(["product_id"])
         .select("product_id", "seller_id", F.col("is_fragile").cast("double").alias("is_fragile"), "warranty_months")
         .join(product_hierarchy(t.products, t.subcategories, t.categories).select("product_id", "category_name"), "product_id")
-    )
-    sellers = t.sellers.dropDuplicates(["seller_id"]).select(
-        "seller_id", "seller_type", F.col("rating").cast("double").alias("rating")
+        .join(sellers, "seller_id", "left")
     )
     flagged = returned_line_ids(t.item_returns).withColumn("returned", F.lit(1.0))
     lines = current_lines(t.order_items).select(
@@ -58,9 +61,7 @@ def line_features(t: SourceTables) -> DataFrame:
     )
     return (
         lines.join(orders, "order_id")
-        .join(customers, "customer_id", "left")
         .join(products, "product_id", "left")
-        .join(sellers, "seller_id", "left")
         .join(flagged, "order_item_id", "left")
         .select(
             "order_item_id",
@@ -96,12 +97,21 @@ def train_return_risk(features: DataFrame) -> PipelineModel:
 
 
 def score_lines(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """``(order_item_id, order_id, return_probability)`` for the given lines."""
-    return model.transform(features).select(
-        "order_item_id",
-        "order_id",
-        vector_to_array("probability").getItem(1).alias("return_probability"),
-    )
+    """``(order_item_id, order_id, return_probability)`` for the given lines.
+
+    The weights are written out as an expression. So the result is a plain query that
+    holds no model, and runs in any session."""
+    *indexers, encoder, _, fitted = model.stages
+    weights, score = iter(fitted.coefficients.toArray().tolist()), F.lit(float(fitted.intercept))
+    for indexer, size in zip(indexers, encoder.categorySizes):
+        known = dict(zip([*indexer.labels, None], [next(weights) for _ in range(int(size))]))
+        other = known.pop(None, 0.0)
+        if known:
+            pairs = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
+            score += F.coalesce(pairs[F.col(indexer.getInputCol())], F.lit(other))
+    for name in NUMERIC:
+        score += F.col(name) * next(weights)
+    return features.select("order_item_id", "order_id", (1 / (1 + F.exp(-score))).alias("return_probability"))
 
 
 def return_risk(t: SourceTables, work_root: str) -> DataFrame:

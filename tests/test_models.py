@@ -31,6 +31,35 @@ def test_return_risk_is_calibrated_on_held_out_orders(spark, sf_mid, tmp_path):
     assert abs(row.p - row.y) < 0.05
 
 
+def test_return_risk_finds_a_planted_effect(spark, tmp_path):
+    """Made-up lines: one category comes back in 60 of 100 cases, the others in 10, and dear
+    goods more often."""
+    rows = spark.range(6000).select(
+        F.col("id").cast("string").alias("order_item_id"),
+        F.col("id").cast("string").alias("order_id"),
+        F.lit("Delivered").alias("order_status"),
+        F.element_at(F.array(*map(F.lit, ("Shoes", "Books", "Toys"))), (F.col("id") % 3 + 1).cast("int")).alias("category_name"),
+        *[F.lit("one").alias(c) for c in models.CATEGORICAL[1:]],
+        F.rand(1).alias("log_price"),
+        *[F.lit(1.0).alias(c) for c in models.NUMERIC if c != "log_price"],
+        F.rand(2).alias("chance"),
+    )
+    risk = F.when(F.col("category_name") == "Shoes", 0.5).otherwise(0.0) + 0.2 * F.col("log_price")
+    rows = rows.withColumn("returned", (F.col("chance") < risk).cast("double"))
+    rows.write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    model = models.train_return_risk(rows)
+    scored = models.score_lines(model, rows)
+    by_category = scored.join(rows, "order_item_id").groupBy("category_name").agg(F.avg("return_probability"))
+    found = {row[0]: row[1] for row in by_category.collect()}
+    assert 0.5 < found["Shoes"] < 0.7 and max(found["Books"], found["Toys"]) < 0.2
+    assert scored.join(rows, "order_item_id").where("category_name = 'Books'").corr("return_probability", "log_price") > 0.9
+    # The expression gives what the fitted model gives, for categories it has not seen too.
+    new = rows.limit(50).withColumn("category_name", F.lit("Garden")).union(rows.limit(50))
+    whole = [row.probability[1] for row in model.transform(new).select("probability").collect()]
+    assert [row.return_probability for row in models.score_lines(model, new).collect()] == pytest.approx(whole)
+
+
 def test_return_risk_scores_every_open_line(spark, sf_small, tmp_path):
     t = SourceTables(spark, sf_small)
     scored = models.return_risk(t, str(tmp_path))
