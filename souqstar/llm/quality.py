@@ -122,19 +122,28 @@ def fit(texts: list[str], good: list[int], epochs: int = 6, held_out: int = 4) -
 
 
 def _calibrate(scores: np.ndarray, good: np.ndarray, bias: float) -> tuple[float, float]:
-    """Slope and offset that turn scores into probabilities, by Newton's method.
-    Targets are pulled in a little, so that separable scores stay finite."""
+    """Slope and offset that turn scores into probabilities, by Newton's method with
+    steps halved until the loss falls. Targets are pulled in a little, so that separable scores stay finite."""
     slope, offset = 1.0, bias
     if len(set(good)) < 2:
         return slope, offset
     target = np.where(good == 1, (good.sum() + 1) / (good.sum() + 2), 1 / ((1 - good).sum() + 2))
     x = np.stack([scores, np.ones_like(scores)], 1)
+    line = np.array([slope, offset])
+
+    def loss(at: np.ndarray) -> float:
+        return float(np.logaddexp(0, x @ at).sum() - target @ (x @ at))
+
     for _ in range(50):
-        p = _sigmoid(x @ [slope, offset])
+        p = _sigmoid(x @ line)
         curve = x.T @ (x * (p * (1 - p) + 1e-6)[:, None]) + 1e-6 * np.eye(2)
         change = np.linalg.solve(curve, x.T @ (p - target))
-        slope, offset = np.array([slope, offset]) - np.clip(change, -5, 5)
-    return float(slope), float(offset)
+        while loss(line - change) > loss(line) and np.abs(change).max() > 1e-9:
+            change /= 2
+        if np.abs(change).max() <= 1e-9:
+            break
+        line -= change
+    return float(line[0]), float(line[1])
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier | None:

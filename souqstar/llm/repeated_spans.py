@@ -147,10 +147,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            done = list(map(_remove, part.column("text").to_pylist(), part.column("_spans").to_pylist()))
-            columns = {name: part.column(name) for name in part.schema.names if name != "_spans"}
+            *names, spans = part.schema.names
+            done = list(map(_remove, part.column("text").to_pylist(), part.column(spans).to_pylist()))
+            columns = {name: part.column(name) for name in names}
             columns["text"] = pa.array([text for text, _ in done], pa.string())
-            columns["_removed"] = pa.array([count for _, count in done], pa.int64())
+            columns["n_removed"] = pa.array([count for _, count in done], pa.int64())
             yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -159,10 +160,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shortened texts, and ``n_removed``, the number of sentences removed. If
     ``docs`` has a column of that name, the new one replaces it."""
     docs = docs.drop("n_removed")
-    marked = docs.join(repeated_spans(docs).withColumnRenamed("spans", "_spans"), "doc_id", "left")
-    marked = marked.select(*docs.columns, "_spans")
-    done = marked.mapInArrow(_cut, T.StructType([*docs.schema, T.StructField("_removed", T.LongType())]))
-    return done.withColumnRenamed("_removed", "n_removed")
+    spans = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    marked = docs.join(repeated_spans(docs).withColumnRenamed("spans", spans), "doc_id", "left")
+    return marked.select(*docs.columns, spans).mapInArrow(_cut, T.StructType([*docs.schema, T.StructField("n_removed", T.LongType())]))
 
 
 def document_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,20 @@ def test_quality_classifier_on_held_out_texts(spark):
     assert kept.columns == docs.columns and kept.count() < 200
 
 
+def test_calibration_of_noisy_scores():
+    rng = np.random.default_rng(7)
+    scores = rng.normal(40, 30, 3000)  # far from what they should be
+    good = (rng.random(3000) < 1 / (1 + np.exp(-(0.05 * scores - 1)))).astype(float)
+
+    def loss(slope, offset):
+        z = slope * scores + offset
+        return np.mean(np.logaddexp(0, z) - good * z)
+
+    slope, offset = quality._calibrate(scores, good, 0.0)
+    assert loss(slope, offset) <= loss(1.0, 0.0) and abs(slope - 0.05) < 0.01 and abs(offset + 1) < 0.3
+    assert abs(np.mean(1 / (1 + np.exp(-slope * scores - offset))) - good.mean()) < 0.01
+
+
 def test_quality_of_odd_rows(spark):
     docs = frame(spark, [None, "", "one two", " ".join(map(str, range(50))), "word " * 50_000])
     labels = spark.createDataFrame([], "doc_id long, quality int")
