@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souqstar.operators.versions import current_lines, current_orders, latest_version
 from souqstar.plans.sales import CURRENT_VERSIONS_SQL, ORDER_COLUMNS
 from souqstar.plans.warehouse import FACT_ROWS_SQL, sales_facts
 from souqstar.session import scratch_path
+from souqstar.sources.table_sets import TableSet
 from souqstar.sources.tables import SourceTables, read_table, replace_partitions, replace_table, table_exists
 
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
@@ -193,45 +194,57 @@ class _TablesWith(SourceTables):
         return super().__getitem__(name)
 
 
-def touched_orders(stored_fact: DataFrame, new_headers: DataFrame, new_items: DataFrame) -> DataFrame:
-    """Orders whose fact rows may change: those of the new header and line
-    rows, and those whose stored lines have a new version (a line may move)."""
-    return (
-        new_headers.select("order_id")
-        .unionByName(new_items.select("order_id"))
-        .unionByName(stored_fact.join(new_items.select("order_item_id"), "order_item_id", "left_semi").select("order_id"))
-        .distinct()
-    )
+def merge_versions(
+    tables: TableSet, name: str, rows: DataFrame, key: str, at: str, month: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Take ``rows`` into the stored current versions. Returns the stored table and the
+    earlier versions of the keys in ``rows``."""
+    keys, before = rows.select(key).distinct(), rows.limit(0)
+    if name in tables:
+        keys = keys.checkpoint()
+        before = tables.read(name).join(keys, key, "left_semi").select(rows.columns).checkpoint()
+    current = latest_version(before.union(rows), key, at)
+    return tables.merge(name, current, keys, key, month), before
+
+
+def merge_orders(tables: TableSet, order_headers: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Take new rows into the tables ``current_orders`` and ``current_lines``. Returns the
+    ids of all orders that changed: those with new rows, and those that a line has left."""
+    merge_versions(tables, "current_orders", order_headers, "order_id", "ingested_at", order_month())
+    landed = order_month(F.to_date("ingested_at"))
+    _, moved = merge_versions(tables, "current_lines", order_items, "order_item_id", "ingested_at", landed)
+    ids = (df.select("order_id") for df in (order_headers, order_items, moved))
+    return reduce(DataFrame.union, ids).distinct().checkpoint()
 
 
-def lines_of_orders(order_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """All versions of every line that any version places in one of ``orders``.
-    A line can move to another order; only with its later versions, wherever
-    they are, can its current order be told."""
-    lines = order_items.join(orders, "order_id", "left_semi").select("order_item_id").distinct()
-    return order_items.join(lines, "order_item_id", "left_semi")
+def update_fact_lines(t: SourceTables, order_headers: DataFrame, order_items: DataFrame, root: str) -> DataFrame:
+    """Apply new rows of orders and lines to the stored fact under ``root``, which may be
+    empty, and return it.
+
+    Current orders and lines are stored beside the fact. So the changed orders are built
+    again from them, and older raw rows are not read. Only months that hold a changed
+    row are written. All three tables change together, and the same rows applied again
+    change nothing."""
+    tables = TableSet(t.spark, root, "fact")
+    changed = merge_orders(tables, order_headers, order_items)
+    orders, lines = (tables.read(name).join(changed, "order_id", "left_semi") for name in ("current_orders", "current_lines"))
+    rows = fact_rows(t, orders, lines).select(FACT_LOAD_COLUMNS)
+    tables.merge("fact_lines", rows, changed, "order_id", (F.col("date_key") / 100).cast("int"))
+    tables.publish()
+    return read_fact_lines(t.spark, root)
+
+
+def read_fact_lines(spark: SparkSession, root: str) -> DataFrame:
+    return TableSet(spark, root, "fact").read("fact_lines")
 
 
 def fact_incremental_load(spark: SparkSession, data_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the fact from rows ingested up to ``cutoff``, store it partitioned
-    by order month, apply the later rows and return the stored result (which
-    equals a full rebuild). Only months holding a touched order are
-    rewritten."""
+    """Store the fact of the rows ingested up to ``cutoff``, apply the later rows and
+    return the stored result (which equals a full rebuild)."""
     t = SourceTables(spark, data_dir)
-    ts = F.to_timestamp(F.lit(cutoff))
-    early = fact_rows(
-        t, t.order_headers.where(F.col("ingested_at") <= ts), t.order_items.where(F.col("ingested_at") <= ts)
-    ).withColumn("order_month", (F.col("date_key") / 100).cast("int"))
-    stored = merge_into_months(spark, root, "fact_lines", early, early.select("order_id").limit(0), "order_id", FACT_LOAD_COLUMNS)
-    new_headers = t.order_headers.where(F.col("ingested_at") > ts)
-    new_items = t.order_items.where(F.col("ingested_at") > ts)
-    touched = touched_orders(stored, new_headers, new_items)
-    rebuilt = fact_rows(
-        t,
-        t.order_headers.join(touched, "order_id", "left_semi"),
-        lines_of_orders(t.order_items, touched),
-    ).withColumn("order_month", (F.col("date_key") / 100).cast("int"))
-    return merge_into_months(spark, root, "fact_lines", rebuilt, touched, "order_id", FACT_LOAD_COLUMNS)
+    late = F.col("ingested_at") > F.to_timestamp(F.lit(cutoff))
+    update_fact_lines(t, t.order_headers.where(~late), t.order_items.where(~late), root)
+    return update_fact_lines(t, t.order_headers.where(late), t.order_items.where(late), root)
 
 
 # ---------------------------------------------------------------------------

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from souqstar.operators.keys import with_dense_key
 from souqstar.operators.versions import latest_version
-from souqstar.plans.incremental import DEFAULT_CUTOFF, order_month
+from souqstar.plans.incremental import DEFAULT_CUTOFF, merge_versions, order_month
 from souqstar.plans.warehouse import (
     FACT_ROWS_SQL,
     check_star,
@@ -51,16 +51,6 @@ def _keep_keys(star: TableSet, name: str, members: DataFrame, business_key: str)
     return known.where(F.col(key).isNotNull()).select(columns).union(new.select(columns)).union(left.select(columns))
 
 
-def _merge_versions(star: TableSet, name: str, rows: DataFrame, key: str, at: str, month) -> tuple[DataFrame, DataFrame]:
-    """Take ``rows`` into the stored current versions. Returns the stored table and the
-    earlier versions of the keys in ``rows``."""
-    keys = rows.select(key).distinct().checkpoint()
-    before = star.read(name).join(keys, key, "left_semi") if name in star else rows.limit(0)
-    before = before.checkpoint()
-    current = latest_version(before.unionByName(rows), key, at).checkpoint()
-    return star.merge(name, current, keys, key, month), before
-
-
 def _prices(star: dict[str, DataFrame]) -> DataFrame:
     """What a fact row takes from its product."""
     return star["dim_product"].join(star["dim_seller"], "seller_id").select("product_id", "seller_key", "unit_cost_egp")
@@ -75,8 +65,8 @@ def update_star(
     star = TableSet(t.spark, root, "star")
     first = "fact_sales" not in star
     old = None if first else {name: star.read(name) for name in STAR_TABLES}
-    orders, _ = _merge_versions(star, "current_orders", order_headers, "order_id", "ingested_at", order_month())
-    lines, moved = _merge_versions(
+    orders, _ = merge_versions(star, "current_orders", order_headers, "order_id", "ingested_at", order_month())
+    lines, moved = merge_versions(
         star, "current_lines", order_items, "order_item_id", "ingested_at", order_month(F.to_date("ingested_at"))
     )
     known = star.read("current_customers").unionByName(customers) if "current_customers" in star else customers

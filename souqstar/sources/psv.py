@@ -66,13 +66,13 @@ def _decimal_fits(text: Column, precision: int, scale: int) -> Column:
     return text.rlike(pattern)
 
 
-def parse_field(text: Column, col: Col) -> ParsedField:
+def parse_field(text: Column, col: Col, check_length: bool = True) -> ParsedField:
     """Typed value and failure reason of one raw field (NULL when empty)."""
     present = text.isNotNull() & (text != "")
     kind = col.kind
     if kind == "string":
         value = F.when(present, text)
-        bad = present & (F.char_length(text) > col.length) if col.length else F.lit(False)
+        bad = present & (F.char_length(text) > col.length) if col.length and check_length else F.lit(False)
         return ParsedField(value, F.when(bad, F.lit("length")))
     if kind == "date":
         parsed = F.try_to_date(text, "yyyy-MM-dd")
@@ -99,17 +99,18 @@ def parse_field(text: Column, col: Col) -> ParsedField:
     raise ValueError(f"unsupported column kind {kind}")
 
 
-def parse_psv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def parse_psv(spark: SparkSession, path: str, spec: TableSpec, check_length: bool = True) -> DataFrame:
     """Every line of the extract at ``path`` with its typed columns and
     ``_errors``: an array of ``(column_name, reason)`` structs, empty when the
     line loads and NULL for a header. Also carries the raw text (``_line``) and
-    where it stood (``_file``, ``_split``, ``_position``)."""
+    where it stood (``_file``, ``_split``, ``_position``). With ``check_length``, text
+    longer than its column declares does not fit."""
     n = len(spec.columns)
     fields = F.split(F.col("_line"), r"\|", -1)
     with_fields = _text_lines(spark, path).withColumns({"_f": fields, "_nf": F.size(fields)})
     typed, errors = [], []
     for i, col in enumerate(spec.columns):
-        pf = parse_field(F.col("_f").getItem(i), col)
+        pf = parse_field(F.col("_f").getItem(i), col, check_length)
         typed.append(pf.value.cast(col.spark_type()).alias(col.name))
         errors.append(
             F.when(
@@ -164,6 +165,7 @@ def rejected_fields(parsed: DataFrame, table: str) -> DataFrame:
     )
 
 
-def read_psv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Typed rows of the extract at ``path``; lines that do not fit are left out."""
-    return loaded_rows(parse_psv(spark, path, spec), spec)
+def read_psv(spark: SparkSession, path: str, spec: TableSpec, check_length: bool = False) -> DataFrame:
+    """Typed rows of the extract at ``path``. Lines with another number of fields, or with
+    a value that does not parse, are left out; with ``check_length`` so is over-long text."""
+    return loaded_rows(parse_psv(spark, path, spec, check_length), spec)

@@ -43,9 +43,10 @@ class TableSet:
     def merge(self, table: str, fresh: DataFrame, touched: DataFrame, key: str, month: Column) -> DataFrame:
         """Replace the rows of the ``touched`` keys in a table kept by month with ``fresh``.
         Only months that hold such a row before or after are written. ``month`` gives a
-        row's month, and both DataFrames are read several times."""
+        row's month; ``touched`` is read several times."""
         fresh = fresh.withColumn("_month", F.coalesce(month, F.lit(0)))
         if table in self:
+            fresh = fresh.checkpoint()
             old = self.read(table).withColumn("_month", F.coalesce(month, F.lit(0)))
             held = old.join(touched, key, "left_semi").select("_month")
             months = [row[0] for row in held.union(fresh.select("_month")).distinct().collect()]

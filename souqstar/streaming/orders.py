@@ -1,319 +1,95 @@
-"""Streaming order state: daily GMV and the sales fact kept current as order
-and line rows land.
+"""Order streams: daily sales and the sales fact kept current as order and line rows land.
 
-Order headers and lines arrive as two streams, in any order and with late
-versions. Both are unioned into one stream of order events keyed by order id
-and folded into per-order state with ``applyInPandasWithState``: the latest
-header version and the latest version of each line (latest ``ingested_at``
-wins, exact repeats are no-ops). State lives in Spark's state store under the
-query's checkpoint, so a restart resumes from the last committed batch.
+Order headers and lines arrive as two streams, in any order and with late versions.
+They are united into one stream of events. Each micro-batch is merged into stored
+tables of current orders and current lines, the latest ``ingested_at`` winning. That
+tells which orders changed, also where a line has moved from one order to another.
 
-Two outputs are derived from a touched order's state:
+* The sales fact gets the changed orders' lines anew.
+* The daily totals lose what the changed orders gave before and get what they give now.
 
-* daily GMV deltas: the order's old contribution (date, value, one order) is
-  withdrawn and its new one added. The deltas go to an append-only Parquet
-  sink, exactly once across restarts, and the daily table is their sum per
-  date, so late rows and orders turning cancelled adjust the right day.
-* fact snapshots: the order's complete set of current lines (or a marker that
-  it has none that count). Each micro-batch replaces the touched orders' rows
-  in the stored fact, rewriting only the order months that hold them;
-  replaying a batch after a failure rewrites the same rows, so nothing is
-  lost or doubled.
-
-Per-order Python is a small fold over that order's few rows; everything
-else (joins to dimensions, sums, writes) runs as Spark DataFrame work.
+The stored tables of a stream change together, when a new pointer appears. A batch
+that is run again after a failure finds its rows stored already and changes nothing
+more, so nothing is lost or counted twice. All steps are joins and aggregations in Spark.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from souqstar.plans.incremental import FACT_LOAD_COLUMNS
-from souqstar.plans.warehouse import dim_product_members, with_measures
-from souqstar.functions.dates import date_key
-from souqstar.operators.versions import current_customers
-from souqstar.session import ship_package
-from souqstar.sources.tables import SourceTables, read_table, replace_partitions, table_exists
-
-STATE_SCHEMA = "header string, lines string"
-DELTA_SCHEMA = "order_date date, gmv_cents long, orders long"
-SNAPSHOT_SCHEMA = (
-    "order_id string, has_lines boolean, order_item_id string, order_date date, customer_id string, "
-    "ship_to_address_id string, product_id string, quantity int, unit_price_cents long"
-)
-
-
-def order_events(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """One stream of header and line events with a shared schema."""
-    h = headers.select(
-        F.lit("h").alias("kind"),
-        "order_id",
-        "ingested_at",
-        "order_date",
-        "customer_id",
-        "ship_to_address_id",
-        "order_status",
-        F.lit(None).cast("string").alias("order_item_id"),
-        F.lit(None).cast("string").alias("product_id"),
-        F.lit(None).cast("int").alias("quantity"),
-        F.lit(None).cast("long").alias("unit_price_cents"),
-    )
-    li = lines.select(
-        F.lit("l").alias("kind"),
-        "order_id",
-        "ingested_at",
-        F.lit(None).cast("date").alias("order_date"),
-        F.lit(None).cast("string").alias("customer_id"),
-        F.lit(None).cast("string").alias("ship_to_address_id"),
-        F.lit(None).cast("string").alias("order_status"),
-        "order_item_id",
-        "product_id",
-        "quantity",
-        (F.col("unit_price_egp") * 100).cast("long").alias("unit_price_cents"),
-    )
-    return h.unionByName(li)
-
-
-def _is_sale(header: dict | None) -> bool:
-    if not header or header.get("order_status") is None:
-        return False
-    return header["order_status"].rstrip(" ").lower() != "cancelled"
-
-
-def _fold(state: GroupState, pdfs: Iterator[pd.DataFrame]) -> tuple[dict | None, dict, dict | None, dict]:
-    """Merge new events into the stored state; returns (old header, old lines,
-    new header, new lines) and updates the state."""
-    if state.exists:
-        stored_header, stored_lines = state.get
-        header = json.loads(stored_header) if stored_header else None
-        lines = json.loads(stored_lines) if stored_lines else {}
-    else:
-        header, lines = None, {}
-    old_header, old_lines = header, dict(lines)
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            ts = int(pd.Timestamp(row.ingested_at).value)
-            if row.kind == "h":
-                if header is None or ts > header["ingested_at"]:
-                    header = {
-                        "ingested_at": ts,
-                        "order_date": None if pd.isna(row.order_date) else pd.Timestamp(row.order_date).date().isoformat(),
-                        "customer_id": row.customer_id,
-                        "ship_to_address_id": row.ship_to_address_id,
-                        "order_status": None if pd.isna(row.order_status) else row.order_status,
-                    }
-            else:
-                current = lines.get(row.order_item_id)
-                if current is None or ts > current["ingested_at"]:
-                    lines[row.order_item_id] = {
-                        "ingested_at": ts,
-                        "product_id": row.product_id,
-                        "quantity": int(row.quantity),
-                        "unit_price_cents": int(row.unit_price_cents),
-                    }
-    state.update((json.dumps(header) if header else None, json.dumps(lines)))
-    return old_header, old_lines, header, lines
-
-
-def _contribution(header, lines) -> tuple[str, int] | None:
-    if not _is_sale(header) or not lines or header.get("order_date") is None:
-        return None
-    return header["order_date"], sum(v["quantity"] * v["unit_price_cents"] for v in lines.values())
-
-
-def gmv_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Withdraw an order's previous daily contribution and add its new one."""
-    old_header, old_lines, header, lines = _fold(state, pdfs)
-    old, new = _contribution(old_header, old_lines), _contribution(header, lines)
-    rows = []
-    if old != new:
-        if old:
-            rows.append((pd.Timestamp(old[0]).date(), -old[1], -1))
-        if new:
-            rows.append((pd.Timestamp(new[0]).date(), new[1], 1))
-    yield pd.DataFrame(rows, columns=["order_date", "gmv_cents", "orders"])
-
 
-def fact_snapshots(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The touched order's current sale lines, or one marker row without lines
-    when none of its lines count (cancelled, no header, no lines)."""
-    (order_id,) = key
-    _, _, header, lines = _fold(state, pdfs)
-    cols = [
-        "order_id",
-        "has_lines",
-        "order_item_id",
-        "order_date",
-        "customer_id",
-        "ship_to_address_id",
-        "product_id",
-        "quantity",
-        "unit_price_cents",
-    ]
-    if _is_sale(header) and lines:
-        od = pd.Timestamp(header["order_date"]).date() if header["order_date"] else None
-        rows = [
-            (
-                order_id,
-                True,
-                item_id,
-                od,
-                header["customer_id"],
-                header["ship_to_address_id"],
-                v["product_id"],
-                v["quantity"],
-                v["unit_price_cents"],
-            )
-            for item_id, v in sorted(lines.items())
-        ]
-    else:
-        rows = [(order_id, False, None, None, None, None, None, None, None)]
-    yield pd.DataFrame(rows, columns=cols)
+from souqstar.functions.money import line_revenue
+from souqstar.functions.status import status_is_not
+from souqstar.plans.incremental import merge_orders, update_fact_lines
+from souqstar.sources.table_sets import TableSet
+from souqstar.sources.tables import SourceTables
 
 
-def _stateful(events: DataFrame, fn, schema: str) -> DataFrame:
-    ship_package(events.sparkSession)
-    return events.groupBy("order_id").applyInPandasWithState(
-        fn, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def start_daily_gmv(
+def _start(
     headers: DataFrame,
     lines: DataFrame,
-    deltas_path: str,
+    update: Callable[[DataFrame, DataFrame], object],
     checkpoint: str,
-    available_now: bool = True,
+    available_now: bool,
 ) -> StreamingQuery:
-    """Start the stream writing daily GMV deltas to ``deltas_path``."""
-    writer = (
-        _stateful(order_events(headers, lines), gmv_deltas, DELTA_SCHEMA)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    """Call ``update`` with the header and line rows of each micro-batch."""
+    header, line = F.struct(*headers.columns), F.struct(*lines.columns)
+    events = headers.select(header.alias("header"), F.lit(None).alias("line")).union(
+        lines.select(F.lit(None), line)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(deltas_path)
 
+    def run(batch: DataFrame, _number: int) -> None:
+        update(*(batch.where(f"{kind} is not null").select(f"{kind}.*") for kind in ("header", "line")))
 
-def daily_gmv(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """Daily totals from the stored deltas: ``(order_date, gmv, orders)`` for
-    days with sales."""
-    return (
-        spark.read.parquet(deltas_path)
-        .groupBy("order_date")
-        .agg(F.sum("gmv_cents").alias("_cents"), F.sum("orders").alias("orders"))
-        .where(F.col("orders") > 0)
-        .select(
-            "order_date",
-            (F.col("_cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)").alias("gmv"),
-            F.col("orders").cast("bigint").alias("orders"),
-        )
-    )
+    writer = events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def snapshot_fact_rows(t: SourceTables, snapshots: DataFrame) -> DataFrame:
-    """Fact rows for snapshot lines whose customer, address, product (with
-    hierarchy) and seller exist in the static tables of ``t``."""
-    customers = current_customers(t.customers).select("customer_id")
-    addresses = t.addresses.select(F.col("address_id").alias("ship_to_address_id")).distinct()
-    products = dim_product_members(t.products, t.subcategories, t.categories).select(
-        "product_id", "seller_id", "unit_cost_egp"
-    ).join(t.sellers.select("seller_id").distinct(), "seller_id", "left_semi")
-    lines = snapshots.where("has_lines").select(
-        "order_id",
-        "order_item_id",
-        "order_date",
-        "customer_id",
-        "ship_to_address_id",
-        "product_id",
-        "quantity",
-        (F.col("unit_price_cents").cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)").alias("unit_price_egp"),
-    )
-    rows = (
-        lines.join(customers, "customer_id", "left_semi")
-        .join(addresses, "ship_to_address_id", "left_semi")
-        .join(products, "product_id", "inner")
-    )
-    return with_measures(rows).select(
-        "order_item_id",
-        "order_id",
-        date_key("order_date").alias("date_key"),
-        "customer_id",
-        F.col("ship_to_address_id").alias("address_id"),
-        "product_id",
-        "seller_id",
-        "quantity",
-        "revenue_egp",
-        "cost_egp",
-        "gross_profit_egp",
+def _daily(orders: DataFrame, lines: DataFrame, sign: int) -> DataFrame:
+    """What sales give to each day, or with ``sign`` -1 take from it."""
+    sales = orders.where(status_is_not("order_status", "Cancelled")).join(lines, "order_id")
+    return sales.groupBy("order_date").agg(
+        (sign * F.sum(line_revenue())).cast("decimal(38,2)").alias("gmv"), (sign * F.count_distinct("order_id")).alias("orders")
     )
 
 
-def upsert_fact_batch(t: SourceTables, fact_root: str, snapshots: DataFrame) -> None:
-    """Replace the touched orders' rows in the stored fact with their snapshots.
+def update_daily_gmv(headers: DataFrame, lines: DataFrame, root: str) -> None:
+    """Apply new rows of orders and lines to the daily totals under ``root``."""
+    tables = TableSet(headers.sparkSession, root, "daily_gmv")
+    names = "current_orders", "current_lines"
+    before = [tables.read(name) for name in names if name in tables]
+    total = tables.read("daily_gmv") if "daily_gmv" in tables else None
+    changed = merge_orders(tables, headers, lines)
+    for version, sign in ((before, -1), (map(tables.read, names), 1)):
+        touched = [table.join(changed, "order_id", "left_semi") for table in version]
+        if touched:
+            part = _daily(*touched, sign)
+            total = part if total is None else total.union(part)
+    total = total.groupBy("order_date").agg(
+        F.sum("gmv").cast("decimal(38,2)").alias("gmv"), F.sum("orders").cast("bigint").alias("orders")
+    )
+    tables.replace("daily_gmv", total.where("orders > 0"))
+    tables.publish()
+
 
-    The stored fact is partitioned by order month. Only the months that hold
-    a touched order, before or after the batch, are rewritten: updates land
-    mostly in recent months and a late row touches one old month, so a
-    micro-batch costs the size of those months, not of the whole fact."""
-    spark = t.spark
-    # The batch is read several times; persisting it keeps the state function
-    # from running again for each read.
-    snapshots = snapshots.persist()
-    try:
-        _upsert_snapshots(t, spark, fact_root, snapshots)
-    finally:
-        snapshots.unpersist()
+def start_daily_gmv(
+    headers: DataFrame, lines: DataFrame, root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start the stream that keeps the daily totals under ``root`` current."""
+    return _start(headers, lines, lambda *rows: update_daily_gmv(*rows, root), checkpoint, available_now)
 
 
-def _upsert_snapshots(t: SourceTables, spark, fact_root: str, snapshots: DataFrame) -> None:
-    touched = snapshots.select("order_id").distinct()
-    fresh = snapshot_fact_rows(t, snapshots).withColumn("order_month", (F.col("date_key") / 100).cast("int"))
-    fresh = fresh.select(*FACT_LOAD_COLUMNS, "order_month")
-    if not table_exists(spark, fact_root, "fact_lines"):
-        replace_partitions(spark, fresh, fact_root, "fact_lines", "order_month", [], cluster_by="order_id")
-        return
-    stored = read_table(spark, fact_root, "fact_lines")
-    # Months holding touched orders now or after the batch; one small row per
-    # month, bounded by the calendar.
-    months = (
-        stored.select("order_id", "order_month")
-        .join(touched, "order_id", "left_semi")
-        .select("order_month")
-        .unionByName(fresh.select("order_month"))
-        .distinct()
-    )
-    month_list = [r.order_month for r in months.collect()]
-    kept = stored.where(F.col("order_month").isin(month_list)).join(touched, "order_id", "left_anti")
-    content = kept.select(*FACT_LOAD_COLUMNS, "order_month").unionByName(fresh)
-    replace_partitions(spark, content, fact_root, "fact_lines", "order_month", month_list, cluster_by="order_id")
+def daily_gmv(spark: SparkSession, root: str) -> DataFrame:
+    """Daily totals: ``(order_date, gmv, orders)`` for days with sales."""
+    return TableSet(spark, root, "daily_gmv").read("daily_gmv")
 
 
 def start_fact_upsert(
-    t: SourceTables,
-    headers: DataFrame,
-    lines: DataFrame,
-    fact_root: str,
-    checkpoint: str,
-    available_now: bool = True,
+    t: SourceTables, headers: DataFrame, lines: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the stream keeping table ``fact_lines`` under ``fact_root`` current
-    (partitioned by ``order_month``, the order date's ``yyyyMM``)."""
-    snapshots = _stateful(order_events(headers, lines), fact_snapshots, SNAPSHOT_SCHEMA)
-    writer = (
-        snapshots.writeStream.foreachBatch(lambda batch, _id: upsert_fact_batch(t, fact_root, batch))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Start the stream that keeps the sales fact under ``root`` current (see
+    :func:`~souqstar.plans.incremental.update_fact_lines`)."""
+    return _start(headers, lines, lambda *rows: update_fact_lines(t, *rows, root), checkpoint, available_now)

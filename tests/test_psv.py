@@ -38,8 +38,10 @@ def test_addresses_keep_text_and_reject_bad_lines(spark, tmp_path):
         bom=True,
     )
     spec = SOURCE_TABLES["addresses"]
-    rows = {r.address_id: r for r in read_psv(spark, path, spec).collect()}
+    rows = {r.address_id: r for r in read_psv(spark, path, spec, check_length=True).collect()}
     assert sorted(rows) == ["A1", "A2", "A5"]
+    # Text of any length parses; only loads into the declared tables limit it.
+    assert sorted(r.address_id for r in read_psv(spark, path, spec).collect()) == ["A000000000006", "A1", "A2", "A5"]
     assert rows["A1"].postal_code == "01234" and rows["A1"].is_default is True
     assert rows["A2"].district == "Assalah\nBeach, North"
     assert rows["A5"].governorate == "Giza " and rows["A5"].city is None

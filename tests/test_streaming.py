@@ -6,11 +6,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixture import ROWS, T0, with_changes, write_tables
 from souqstar.functions.money import line_revenue
-from souqstar.plans.incremental import FACT_LOAD_COLUMNS, fact_rows
+from souqstar.plans.incremental import fact_rows, read_fact_lines
 from souqstar.plans.sales import sales_lines
 from souqstar.schema import SOURCE_TABLES
 from souqstar.sources.tables import SourceTables, read_table
@@ -18,10 +19,11 @@ from souqstar.streaming.orders import daily_gmv, start_daily_gmv, start_fact_ups
 from souqstar.streaming.returns import start_refunds_by_date
 
 LATER = T0 + dt.timedelta(days=2)
-# Later extracts: O1 turns cancelled, I3 is corrected, and a late line joins O3.
+# Later extracts: O1 turns cancelled, I3 is corrected, I4 moves to O2, and a late line joins O3.
 EXTRA_HEADERS = [("O1", dt.date(2024, 2, 27), "C1", "A1", "Web", "Card", "Cancelled", True, LATER)]
 EXTRA_ITEMS = [
     ("I3", "O2", "P2", 1, D("25.00"), D("50.00"), "Fulfilled", LATER),
+    ("I4", "O2", "P1", 1, D("99.00"), D("1.00"), "Fulfilled", LATER),
     ("I6", "O3", "P3", 4, D("9.99"), D("0.00"), "Fulfilled", LATER),
 ]
 
@@ -50,12 +52,13 @@ def _all_rows(spark, tmp_path):
     return SourceTables(spark, root)
 
 
-def test_daily_gmv_stream_matches_batch(spark, tmp_path):
+@pytest.mark.parametrize("late_first", [False, True])
+def test_daily_gmv_stream_matches_batch(spark, tmp_path, late_first):
     t = _all_rows(spark, tmp_path)
     # Later versions arrive first: the stream must still keep the latest.
     headers = _land(spark, str(tmp_path / "h"), "order_headers", [EXTRA_HEADERS, ROWS["order_headers"]])
-    items = _land(spark, str(tmp_path / "i"), "order_items", [ROWS["order_items"], EXTRA_ITEMS])
-    out, ck = str(tmp_path / "deltas"), str(tmp_path / "ck")
+    items = _land(spark, str(tmp_path / "i"), "order_items", [ROWS["order_items"], EXTRA_ITEMS][:: -1 if late_first else 1])
+    out, ck = str(tmp_path / "daily"), str(tmp_path / "ck")
     start_daily_gmv(headers, items, out, ck).awaitTermination()
     start_daily_gmv(headers, items, out, ck).awaitTermination()
     got = {(r.order_date, r.gmv, r.orders) for r in daily_gmv(spark, out).collect()}
@@ -70,16 +73,15 @@ def test_daily_gmv_stream_matches_batch(spark, tmp_path):
     assert (dt.date(2024, 2, 27), D("180.00"), 1) not in got
 
 
-def test_fact_stream_matches_rebuild(spark, tmp_path):
+@pytest.mark.parametrize("late_first", [False, True])
+def test_fact_stream_matches_rebuild(spark, tmp_path, late_first):
     t = _all_rows(spark, tmp_path)
     headers = _land(spark, str(tmp_path / "h"), "order_headers", [ROWS["order_headers"], EXTRA_HEADERS])
-    items = _land(spark, str(tmp_path / "i"), "order_items", [ROWS["order_items"], EXTRA_ITEMS])
+    items = _land(spark, str(tmp_path / "i"), "order_items", [ROWS["order_items"], EXTRA_ITEMS][:: -1 if late_first else 1])
     root, ck = str(tmp_path / "fact"), str(tmp_path / "ck")
     for _ in range(2):
         start_fact_upsert(t, headers, items, root, ck).awaitTermination()
-    stored = read_table(spark, root, "fact_lines")
-    assert "order_month" in stored.columns
-    got = sorted(stored.select(*FACT_LOAD_COLUMNS).collect())
+    got = sorted(read_fact_lines(spark, root).collect())
     want = sorted(fact_rows(t, t.order_headers, t.order_items).collect())
     assert got == want
     assert "I1" not in {r.order_item_id for r in got}
