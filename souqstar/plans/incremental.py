@@ -40,6 +40,7 @@ FACT_LOAD_COLUMNS = [
     "gross_profit_egp",
 ]
 
+HISTORY_PARTS = 16
 TRACKED_CUSTOMER_ATTRIBUTES = ("gender", "segment", "signup_date", "is_prime", "birth_year")
 
 
@@ -272,32 +273,43 @@ def customer_versions(rows: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_customer_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """History with a batch of newer customer rows merged in: for customers in
-    the batch, the stored versions (each standing for its first row) and the
-    new rows are re-derived, closing the previous current version when the
-    tracked attributes change. Other customers are carried over.
+def merge_customer_history(new_rows: DataFrame, root: str) -> DataFrame:
+    """Merge a batch of customer rows into the stored history under ``root``, which may be
+    empty, and return it.
 
-    Exact when each customer's new rows are later than its stored versions,
-    as when batches land in time order."""
-    attrs = list(TRACKED_CUSTOMER_ATTRIBUTES)
-    touched = new_rows.select("customer_id").distinct()
-    untouched = history.join(touched, "customer_id", "left_anti")
-    stored_starts = history.join(touched, "customer_id", "left_semi").select(
-        "customer_id", F.col("valid_from").alias("updated_at"), *attrs
-    )
-    rebuilt = customer_versions(stored_starts.unionByName(new_rows.select("customer_id", "updated_at", *attrs)))
-    return untouched.unionByName(rebuilt).select(*history.columns)
+    Closed versions are only ever added to. Open ones lie apart, in ``HISTORY_PARTS``
+    parts by customer id, and a merge writes the parts that hold a customer of the batch.
+    Rows that are not later than a customer's open version are taken for known, so the
+    same batch again changes nothing. Batches should land in the order of time."""
+    tables, attrs = TableSet(new_rows.sparkSession, root, "customer_history"), list(TRACKED_CUSTOMER_ATTRIBUTES)
+    rows = new_rows.select("customer_id", "updated_at", *attrs)
+    if "open" in tables:
+        ids = rows.select("customer_id").distinct()
+        held = tables.read("open").join(ids, "customer_id", "left_semi").checkpoint()
+        begun = held.select("customer_id", "valid_from", (F.col("version") - 1).alias("earlier"))
+        rows = rows.join(begun, "customer_id", "left").where("valid_from is null or updated_at > valid_from")
+        rows = rows.select("customer_id", "updated_at", *attrs).union(held.select("customer_id", "valid_from", *attrs))
+        versions = customer_versions(rows)
+        number = (F.col("version") + F.coalesce("earlier", F.lit(0))).cast("int")
+        versions = versions.join(begun.drop("valid_from"), "customer_id", "left").withColumn("version", number).select(versions.columns)
+    else:
+        versions = customer_versions(rows)
+    versions = versions.checkpoint()
+    tables.append("closed", versions.where("not is_current"))
+    part = F.pmod(F.hash("customer_id"), F.lit(HISTORY_PARTS))
+    opened = versions.where("is_current")
+    tables.merge("open", opened, opened.select("customer_id"), "customer_id", part)
+    tables.publish()
+    return tables.read("closed").union(tables.read("open"))
 
 
 def customer_scd2(spark: SparkSession, data_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Store the history of customer rows updated up to ``cutoff``, merge the
-    later rows into it and return the stored result."""
+    """Store the history of customer rows updated up to ``cutoff``, merge the later rows
+    into it and return the stored result."""
     customers = SourceTables(spark, data_dir).customers
-    ts = F.to_timestamp(F.lit(cutoff))
-    stored = replace_table(customer_versions(customers.where(F.col("updated_at") <= ts)), root, "customer_history")
-    merged = merge_customer_history(stored, customers.where(F.col("updated_at") > ts))
-    return replace_table(merged, root, "customer_history")
+    late = F.col("updated_at") > F.to_timestamp(F.lit(cutoff))
+    merge_customer_history(customers.where(~late), root)
+    return merge_customer_history(customers.where(late), root)
 
 
 # ---------------------------------------------------------------------------

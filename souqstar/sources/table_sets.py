@@ -1,7 +1,8 @@
 """Several stored tables that change together.
 
 A set has one pointer (see :mod:`souqstar.sources.tables`), which names the folders
-of all its tables. A table is kept whole, or by month in a folder for each month.
+of all its tables. A table is kept whole, by month in a folder for each month, or in
+parts that were added one after the other.
 An update replaces whole tables and months, takes the folders of all others over as
 they are, and publishes the next pointer last. So readers see all tables of the old
 set or all of the new one, and a stopped update leaves the old one."""
@@ -33,11 +34,20 @@ class TableSet:
         folders = [f"{self.root}/{f}" for part, f in self.version["folders"].items() if part.partition("/")[0] == table]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def replace(self, table: str, content: DataFrame) -> DataFrame:
+    def _write(self, table: str, content: DataFrame) -> str:
         folder = new_folder(self.root, self.name)
         content.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        self.version["folders"][table] = folder
         self.version["schemas"][table] = content.schema.jsonValue()
+        return folder
+
+    def replace(self, table: str, content: DataFrame) -> DataFrame:
+        self.version["folders"][table] = self._write(table, content)
+        return self.read(table)
+
+    def append(self, table: str, content: DataFrame) -> DataFrame:
+        """Add ``content`` as one more part; what the table has is not written again."""
+        folder = self._write(table, content)
+        self.version["folders"][f"{table}/{folder}"] = folder
         return self.read(table)
 
     def merge(self, table: str, fresh: DataFrame, touched: DataFrame, key: str, month: Column) -> DataFrame:

@@ -213,7 +213,7 @@ def test_order_upsert_is_idempotent_and_takes_late_rows(spark, tables, tmp_path)
     assert len(once) == 5
 
 
-def test_customer_history_merge_matches_full_build(spark, tables):
+def test_customer_history_merge_matches_full_build(spark, tables, tmp_path):
     from souqstar.plans import incremental
 
     t1, t2 = T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
@@ -223,8 +223,10 @@ def test_customer_history_merge_matches_full_build(spark, tables):
         ("C2", "عمر", "سامي", "M", "01000000002", "c2@example.com", d("2023-06-15"), False, 1985, None, t2),
     ]
     new_rows = spark.createDataFrame(more, tables.customers.schema)
-    history = incremental.customer_versions(tables.customers)
-    merged = sorted(incremental.merge_customer_history(history, new_rows).collect())
+    incremental.merge_customer_history(tables.customers, str(tmp_path))
+    merged = sorted(incremental.merge_customer_history(new_rows, str(tmp_path)).collect())
+    # The same batch again changes nothing.
+    assert sorted(incremental.merge_customer_history(new_rows, str(tmp_path)).collect()) == merged
     full = sorted(incremental.customer_versions(tables.customers.unionByName(new_rows)).collect())
     assert merged == full
     c1 = [r for r in full if r.customer_id == "C1"]
