@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from souqstar.llm.texts import KNOWN_LENGTH, fixed_sample, kept, read_documents, stored
-from souqstar.llm.transducer import Vocabulary, cut_text
+from souqstar.llm.transducer import cut_text, read_model
 from souqstar.session import scratch_path, ship_package
 
 MAGIC = b"TOKENS01"
@@ -78,10 +78,13 @@ class WordIds(dict):
         vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
         self.begins[[number for token, number in vocabulary.items() if token[0] == "\u0120"]] = True  # a blank
-        words = Vocabulary.from_json(path)
+        tokens, joins = read_model(path)
+        ranks = {data: token for token, data in tokens.items()}
+        made = [ranks[tokens[a] + tokens[b]] for a, b in joins]
+        # That library joins in the order of ids.
         self.plain = None
-        if words.joins_by_id() and not any(map(_plain, (t.content for t in self.tokenizer.get_added_tokens_decoder().values()))):
-            self.plain = tiktoken.Encoding("plain", pat_str=r" ?\p{L}+", mergeable_ranks=words.ids, special_tokens={})
+        if made == sorted(made) and not any(map(_plain, (t.content for t in self.tokenizer.get_added_tokens_decoder().values()))):
+            self.plain = tiktoken.Encoding("plain", pat_str=r" ?\p{L}+", mergeable_ranks=ranks, special_tokens={})
         # Ids of parts by what comes after their blank; a line end has none before it.
         self.later: dict[str, bytes] = {}
         self.long: list[str] = []  # those of them that are not kept

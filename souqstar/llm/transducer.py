@@ -32,6 +32,19 @@ MAX_STATES = 200_000
 _NEVER = 1 << 60
 
 
+def read_model(path: str) -> tuple[dict[int, bytes], dict[tuple[int, int], int]]:
+    """Tokens by id, and the ranks of their joins, from a tokenizer file with a
+    byte-level BPE model."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    byte_of = {char: byte for byte, char in enumerate(_byte_characters())}
+    ids = model["vocab"]
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    made = {a + b for a, b in merges}
+    tokens = {i: bytes(byte_of[c] for c in s) for s, i in ids.items() if s in made or len(s) == 1 and s in byte_of}
+    return tokens, {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)}
+
+
 class Vocabulary:
     """Tokens of a byte-level vocabulary and the order of its joins.
 
@@ -70,15 +83,7 @@ class Vocabulary:
 
     @classmethod
     def from_json(cls, path: str) -> Vocabulary:
-        """A tokenizer file with a byte-level BPE model: vocabulary and list of joins."""
-        with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
-        byte_of = {char: byte for byte, char in enumerate(_byte_characters())}
-        ids = model["vocab"]
-        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        made = {a + b for a, b in merges}
-        tokens = {i: bytes(byte_of[c] for c in s) for s, i in ids.items() if s in made or len(s) == 1 and s in byte_of}
-        return cls(tokens, {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)})
+        return cls(*read_model(path))
 
     def suffix(self, node: int) -> int:
         """The longest proper suffix of a node that is a node too."""
@@ -111,11 +116,6 @@ class Vocabulary:
             return self.ids.get(self.tokens[a] + self.tokens[b])
         return self._pairs.get((a, b))
 
-    def joins_by_id(self) -> bool:
-        """Whether the join that makes a token comes before those of all higher ids."""
-        made = [self.ids[self.tokens[a] + self.tokens[b]] for a, b in self._pairs or ()]
-        return made == sorted(made)
-
     def parts(self, token: int) -> tuple[int, int, int] | None:
         """The rank of the join that made ``token``, and the two tokens joined."""
         if token not in self._parts:
