@@ -9,6 +9,8 @@ Commands:
 * ``quality SOURCE RESULTS``: write the data-quality report; ``--fail-on``
   names checks that stop the run when they find violations.
 * ``analysis SOURCE RESULTS``: store the KPI summary row.
+* ``nightly EXTRACTS ROOT``: load, build and analysis in order under ROOT; a
+  stopped run goes on from the stage that did not finish.
 * ``report NAME SOURCE OUT``: write any report job (``sales_by_date``,
   ``seller_scorecard``, ...) as Parquet under OUT.
 
@@ -21,7 +23,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from souqstar.plans import approximate, models, operations, quality, reports, sales, warehouse
+from souqstar.plans import approximate, models, nightly, operations, quality, reports, sales, warehouse
 from souqstar.session import build_session
 from souqstar.sources.load import reload_returns, source_load
 from souqstar.sources.tables import SourceTables, replace_table
@@ -60,6 +62,9 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("analysis")
     p.add_argument("source")
     p.add_argument("results")
+    p = sub.add_parser("nightly")
+    p.add_argument("extracts")
+    p.add_argument("root")
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("source")
@@ -83,6 +88,8 @@ def main(argv: list[str] | None = None) -> int:
         )
     elif args.command == "analysis":
         operations.analysis_run(spark, args.source, args.results).show()
+    elif args.command == "nightly":
+        nightly.nightly_run(spark, args.extracts, args.root).show(100, truncate=False)
     elif args.command == "report":
         replace_table(_report_job(args.name)(spark, args.source), args.out, args.name)
     return 0

@@ -29,3 +29,9 @@ def calendar_columns(col: Column | str) -> list[Column]:
         F.dayofmonth(c).cast("tinyint").alias("day"),
         F.date_format(c, "EEEE").alias("day_name"),
     ]
+
+
+def utc_month(col: Column | str) -> Column:
+    """First day of a timestamp's month in UTC, whatever the session's time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int")), "month")

@@ -53,6 +53,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file or folder was last changed, in milliseconds."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def _pointers(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/_current/{name}"
 
