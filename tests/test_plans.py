@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from souqstar.operators.integrity import table_profile
 from souqstar.plans import operations, quality, reports, sales
+from souqstar.schema import SOURCE_TABLES
 from souqstar.sources.tables import SourceTables
 
 
@@ -71,3 +73,8 @@ def test_version_pick_limits_before_shuffle(spark, sf_small):
 def test_monthly_trend_reads_each_table_once(spark, sf_small):
     text = plan_text(operations.monthly_gmv_trend_job(spark, sf_small))
     assert text.count("ReadSchema") == 2
+
+
+def test_quality_report_scans_a_table_once(spark, sf_small):
+    plan = table_profile(SourceTables(spark, sf_small).order_items, SOURCE_TABLES["order_items"])
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
