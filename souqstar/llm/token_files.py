@@ -28,7 +28,8 @@ import struct
 import uuid
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, compress, count, repeat
+from operator import is_
 
 import numpy as np
 import pyarrow as pa
@@ -55,13 +56,14 @@ DICTIONARY_SIZE = 64 << 10
 
 MAX_WORDS = 1_000_000
 BATCH = 4096  # new words encoded at once
+GROUP = 50  # texts whose new words are learned together
 _NULL = -(1 << 63)
 
 
 # White space that keeps a text from being cut at single blanks and line ends.
 _UNUSUAL = ["  ", " \n", "\n ", "\n\n", *"\t\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
 _plain = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+").fullmatch
-_punctuated = re.compile(r"(.*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff])([,.;:!?%$&*#]+)", re.DOTALL).fullmatch
+_MARKS = ",.;:!?%$&*#"
 
 
 class WordIds(dict):
@@ -92,8 +94,9 @@ class WordIds(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= MAX_WORDS:
             self.clear()
-        if found := _punctuated(part):
-            ids = self[found[1]] + self[found[2]]
+        word = part.rstrip(_MARKS)
+        if word != part and _plain(word[-1:]):
+            ids = self[word] + self[part[len(word) :]]
         else:
             ids = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
         if len(part) <= KNOWN_LENGTH:
@@ -101,16 +104,17 @@ class WordIds(dict):
         return ids
 
     def _learn(self, parts: list[str]) -> None:
-        """Add the new ones of ``parts`` to ``later``. Many words go to the library as
-        one text; a token with a blank in front begins the next word."""
+        """Add the new ``parts`` to ``later``. Many words go to the library as one text; a
+        token with a blank in front begins the next word."""
         later = self.later
         if len(later) >= MAX_WORDS:
             later.clear()
-        new = {part: _punctuated(part) for part in parts if part not in later}
+        parts = set(parts)
+        found = {part: word for part in parts if (word := part.rstrip(_MARKS)) != part and _plain(word[-1:])}
         plain, words = [], []
-        for word in {found[1] if found else part for part, found in new.items()}.difference(later):
+        for word in (parts.difference(found) | set(found.values())).difference(later):
             if word[:1] in ("", "\n"):
-                later[word] = self[word or " "]
+                later[word] = self._line_start(word)
             elif self.plain and _plain(word):
                 plain.append(word)
             else:
@@ -118,11 +122,16 @@ class WordIds(dict):
         for some, encode in [(plain, self._encode_plain), (words, self._encode_any)]:
             for start in range(0, len(some), BATCH):
                 self._learn_words(some[start : start + BATCH], encode)
-        for part, found in new.items():
-            if found:
-                later[part] = later[found[1]] + self[found[2]]
-                if len(part) > KNOWN_LENGTH:
-                    self.long.append(part)
+        for part, word in found.items():
+            later[part] = later[word] + self[part[len(word) :]]
+            if len(part) > KNOWN_LENGTH:
+                self.long.append(part)
+
+    def _line_start(self, part: str) -> bytes:
+        # No word runs from a line end into a letter.
+        if self.plain and _plain(part[1:]):
+            return self["\n"] + array("I", self._encode_plain(part[1:])).tobytes()
+        return self[part or " "]
 
     def _encode_plain(self, text: str) -> list[int]:
         return self.plain.encode_ordinary(text)
@@ -140,16 +149,36 @@ class WordIds(dict):
                 self.long.append(word)
 
     def encode(self, text: str | None) -> bytes:
-        text = text or ""
-        if any(map(text.__contains__, _UNUSUAL)):
-            return b"".join(map(self.__getitem__, cut_text(text)))
-        # The usual case: the same parts, cut faster.
-        first, *later = text.replace("\n", " \n").split(" ")
-        self._learn(later)
-        ids = (self[first] if first else b"") + b"".join(map(self.later.__getitem__, later))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text. Words are looked up once; those not found in any of the
+        texts are then learned together."""
+        done, words, new = [], [], []
+        for text in texts:
+            text = text or ""
+            if any(map(text.__contains__, _UNUSUAL)):
+                done.append([b"".join(map(self.__getitem__, cut_text(text)))])
+                continue
+            # The usual case: the same parts, cut faster.
+            first, *later = text.replace("\n", " \n").split(" ")
+            ids = list(map(self.later.get, later))
+            for i in compress(count(), map(is_, ids, repeat(None))):
+                words.append(later[i])
+                new.append((ids, i))
+            done.append(ids)
+            if first:
+                new.append((ids, None))
+                words.append(first)
+        self._learn([word for word, (_, i) in zip(words, new) if i is not None])
+        for word, (ids, i) in zip(words, new):
+            if i is None:
+                ids.insert(0, self[word])
+            else:
+                ids[i] = self.later[word]
         while self.long:
             self.later.pop(self.long.pop(), None)
-        return ids
+        return list(map(b"".join, done))
 
 
 def word_ids(path: str) -> WordIds:
@@ -177,12 +206,13 @@ def _write(folder: str, tokenizer_path: str, dictionary: bytes):
             shared.precompute_compress(LEVEL)  # else every document loads it anew
         packer = zstandard.ZstdCompressor(LEVEL, shared)
         coder, end, index, total, out = word_ids(tokenizer_path), array("I", [END]).tobytes(), [], 0, None
-        for batch in batches:
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+        for part in (batch.slice(i, GROUP) for batch in batches for i in range(0, batch.num_rows, GROUP)):
+            doc_ids, texts = (column.to_pylist() for column in part.columns)
+            for doc_id, ids in zip(doc_ids, coder.encode_all(texts)):
                 if out is None:
                     out = files.open_output_stream(f"{root}/{name}")
                     out.write(MAGIC + hashlib.sha256(dictionary).digest())
-                ids = coder.encode(text) + end
+                ids += end
                 index.append(struct.pack("<qQ", _NULL if doc_id is None else doc_id, out.tell()))
                 out.write(packer.compress(ids))
                 total += len(ids) // 4
