@@ -60,6 +60,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a table that the caller wrote itself and has no more use for."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def fixed_sample(docs: DataFrame, keys: DataFrame, rows: int) -> DataFrame:
     """``docs`` joined to the ``rows`` rows of ``keys`` whose ``doc_id`` hashes lowest,
     with that hash as ``place``. The choice does not depend on how tables are
