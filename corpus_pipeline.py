@@ -16,7 +16,8 @@ from souqstar.llm.contamination import keep_clean
 from souqstar.llm.near_copies import keep_one_of_each
 from souqstar.llm.quality import keep_good, train_classifier
 from souqstar.llm.repeated_spans import remove_repeats
-from souqstar.llm.texts import read_documents, stored
+from souqstar.llm.texts import read_documents, remove_written
+from souqstar.session import scratch_path
 from souqstar.sources.tables import read_table
 
 
@@ -55,8 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents in ``sf_dir``."""
-    docs = read_documents(spark, sf_dir)
+    """All stages over the documents in ``sf_dir``. What a stage wrote is removed when the
+    next one is complete, so one or two copies of the corpus exist at a time."""
+    docs, before = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        done, path = stage(spark, docs, sf_dir), scratch_path(spark, name)
+        done.write.parquet(path)
+        if before:
+            remove_written(spark, before)
+        docs, before = spark.read.schema(done.schema).parquet(path), path
     return docs
