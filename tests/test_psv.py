@@ -125,6 +125,19 @@ def test_part_files_with_headers_of_their_own(spark, tmp_path):
     assert sorted((r.line, r.line_no) for r in rejects) == [("", 2), ("K2|x|y", 2), ("K4|a|b", 4)]
 
 
+def test_part_files_with_one_header(spark, tmp_path):
+    # The second part is larger, so Spark reads it before the one with the header.
+    folder = tmp_path / "one header" / "categories.psv"
+    lines = [f"K{i}|Category {i}" for i in range(1, 200)]
+    lines[150] = "K151|x|y"
+    write(str(folder / "part-0"), ["|".join(SOURCE_TABLES["categories"].column_names)])
+    write(str(folder / "part-1"), lines[:149])
+    write(str(folder / "part-2"), lines[149:])
+    parsed = parse_psv(spark, str(folder), SOURCE_TABLES["categories"])
+    assert parsed.where("size(_errors) = 0").count() == 198
+    assert [(r.line_no, r.line) for r in rejected_fields(parsed, "categories").collect()] == [(151, "K151|x|y")]
+
+
 def test_reading_is_one_pass_without_join_or_shuffle(spark, tmp_path):
     path = write(str(tmp_path / "addresses.psv"), [ADDRESS_HEADER, "A1|C1|Cairo|Cairo|Zone 1|01234|1"])
     plan = read_psv(spark, path, SOURCE_TABLES["addresses"])._jdf.queryExecution().executedPlan().toString()
