@@ -166,7 +166,8 @@ def fact_rows_with_keys(
 
     Order-level keys (customer, geography) are attached to the orders before
     they meet the lines, so those lookups run at order grain; the product and
-    its owning seller are resolved once per product and joined to the lines."""
+    its owning seller are resolved once per product. Lines meet the products
+    first, so that what they take from their order is not moved by product."""
     orders = (
         fact_orders(order_headers)
         .join(dim_customer_df.select("customer_id", "customer_key"), "customer_id", "inner")
@@ -182,7 +183,7 @@ def fact_rows_with_keys(
     lines = current_lines(order_items).select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price_egp", "discount_pct"
     )
-    rows = with_measures(lines.join(orders, "order_id", "inner").join(product_keys, "product_id", "inner"))
+    rows = with_measures(lines.join(product_keys, "product_id", "inner").join(orders, "order_id", "inner"))
     columns = [c for c in STAR_TABLES["fact_sales"].column_names if c != "sales_key"]
     return rows.withColumn("date_key", date_key("order_date")).select(columns)
 
@@ -224,9 +225,8 @@ def sales_facts(t: SourceTables) -> DataFrame:
     lines = current_lines(t.order_items).select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price_egp", "discount_pct"
     )
-    return with_measures(lines.join(orders, "order_id", "inner").join(products, "product_id", "inner")).withColumn(
-        "date_key", date_key("order_date")
-    )
+    rows = lines.join(products, "product_id", "inner").join(orders, "order_id", "inner")
+    return with_measures(rows).withColumn("date_key", date_key("order_date"))
 
 
 # ---------------------------------------------------------------------------

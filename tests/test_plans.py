@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from souqstar.operators.integrity import table_profile
-from souqstar.plans import operations, quality, reports, sales
+from souqstar.plans import operations, quality, reports, sales, warehouse
 from souqstar.schema import SOURCE_TABLES
 from souqstar.sources.tables import SourceTables
 
@@ -78,3 +78,16 @@ def test_monthly_trend_reads_each_table_once(spark, sf_small):
 def test_quality_report_scans_a_table_once(spark, sf_small):
     plan = table_profile(SourceTables(spark, sf_small).order_items, SOURCE_TABLES["order_items"])
     assert plan._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_lines_are_moved_by_product_without_their_order(spark, sf_small):
+    t, star = SourceTables(spark, sf_small), warehouse.read_star(spark, warehouse.star_root(spark, sf_small))
+    dims = [star[name] for name in ("dim_customer", "dim_geo", "dim_product", "dim_seller")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [plan_text(warehouse.sales_facts(t)), plan_text(warehouse.fact_rows_with_keys(t.order_headers, t.order_items, *dims))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for text in plans:
+        moved = [step for step in text.split("\n\n") if "hashpartitioning(product_id" in step]
+        assert moved and not [step for step in moved if "channel" in step]
