@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from souqstar.operators.integrity import table_profile
+from souqstar.operators.integrity import orphans, table_profile
 from souqstar.plans import operations, quality, reports, sales, warehouse
 from souqstar.schema import SOURCE_TABLES
 from souqstar.sources.tables import SourceTables
@@ -91,3 +91,11 @@ def test_lines_are_moved_by_product_without_their_order(spark, sf_small):
     for text in plans:
         moved = [step for step in text.split("\n\n") if "hashpartitioning(product_id" in step]
         assert moved and not [step for step in moved if "channel" in step]
+
+
+def test_orphans_are_found_without_a_join(spark):
+    child = spark.createDataFrame([("a",), ("b",), ("b",), (None,), ("c",)], "parent string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,), ("d",)], "id string")
+    found = orphans(child, "child", "parent", parent, "id")
+    assert sorted(map(tuple, found.collect())) == [("child", "parent", "b", 2), ("child", "parent", "c", 1)]
+    assert "Join" not in plan_text(found)
