@@ -95,18 +95,22 @@ def line_outcomes(t: SourceTables) -> DataFrame:
         .when(F.col("order_fault") != "", F.col("order_fault"))
         .otherwise(F.coalesce("product_outcome", F.lit("product_missing")))
     )
-    lines = current_lines(t.order_items).join(orders, "order_id", "left").join(products, "product_id", "left")
+    lines = current_lines(t.order_items).join(products, "product_id", "left").join(orders, "order_id", "left")
     return lines.withColumn("outcome", outcome).drop("order_fault", "product_outcome")
 
 
 def fact_load_audit(t: SourceTables, star: dict[str, DataFrame], root: str) -> DataFrame:
     """Lines, orders and value by outcome, nine rows in all. The lines left out are stored
     as table ``left_out_lines`` under ``root``. Raises :class:`StarCheckError` if the
-    loaded lines are not those of the published fact."""
-    lines = line_outcomes(t)
+    loaded lines are not those of the published fact.
+
+    Outcomes are found once and stored as table ``line_outcomes``, from which the lines
+    left out and the counts are read."""
+    lines = replace_table(line_outcomes(t), root, "line_outcomes")
     replace_table(lines.where("outcome != 'loaded'"), root, "left_out_lines")
-    counts = lines.groupBy("outcome").agg(
-        F.count("*").alias("lines"), F.count_distinct("order_id").alias("orders"), F.sum(line_revenue()).alias("value_egp")
+    per_order = lines.groupBy("outcome", "order_id").agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("value_egp"))
+    counts = per_order.groupBy("outcome").agg(
+        F.sum("lines").alias("lines"), F.count("order_id").alias("orders"), F.sum("value_egp").alias("value_egp")
     )
     every = t.spark.createDataFrame([(name,) for name in OUTCOMES], "outcome string")
     money = F.coalesce("value_egp", F.lit(0)).cast("decimal(38,2)").alias("value_egp")

@@ -36,6 +36,9 @@ def test_audit_names_the_lines_left_out(spark, market, tmp_path):
     assert tuple(rows) != () and set(rows) == set(star_facts.OUTCOMES)
     assert rows["loaded"].lines == 4 and rows["cancelled"].lines == 1 and sum(row.lines for row in rows.values()) == 5
     assert [row.order_item_id for row in read_table(spark, str(tmp_path), "left_out_lines").collect()] == ["I5"]
+    # The audit counts stored outcomes, so they are not worked out a second time.
+    stored = read_table(spark, str(tmp_path), "line_outcomes").groupBy("outcome").count().collect()
+    assert {row[0]: row[1] for row in stored} == {"loaded": 4, "cancelled": 1}
     with pytest.raises(StarCheckError):
         star_facts.fact_load_audit(t, {**star, "fact_sales": star["fact_sales"].where("order_item_id != 'I1'")}, str(tmp_path))
     assert table_exists(spark, str(tmp_path), "fact_load_audit")
