@@ -49,6 +49,16 @@ def test_addresses_keep_text_and_reject_bad_lines(spark, tmp_path):
     assert rejects == [(3, None, "field_count"), (4, "is_default", "type"), (6, "address_id", "length")]
 
 
+def test_each_line_is_parsed_once(spark, tmp_path):
+    # Made-up addresses; the second line is one field short.
+    lines = [ADDRESS_HEADER, "A1|C1|Cairo|Cairo|Zone 1|01234|1", "A2|C1|Giza|Giza|Dokki|12611"]
+    spec = SOURCE_TABLES["addresses"]
+    rows = read_psv(spark, write(str(tmp_path / "addresses.psv"), lines), spec)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+    assert [r.address_id for r in rows.collect()] == ["A1"]
+
+
 def test_types_dates_decimals(spark, tmp_path):
     header = "|".join(SOURCE_TABLES["order_headers"].column_names)
     ts = "2024-03-01T10:00:00.000001"
