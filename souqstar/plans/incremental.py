@@ -163,11 +163,14 @@ def order_upsert(stored: DataFrame, batch: DataFrame, root: str, name: str = "cu
 # ---------------------------------------------------------------------------
 
 
-def fact_rows(t: SourceTables, order_headers: DataFrame, order_items: DataFrame) -> DataFrame:
+def fact_rows(
+    t: SourceTables, order_headers: DataFrame, order_items: DataFrame, current: bool = False
+) -> DataFrame:
     """Fact rows (business ids, no surrogate keys) from the given order and
-    line rows, with the dimension tables of ``t``."""
+    line rows, with the dimension tables of ``t``. With ``current``, the rows given are
+    current versions only."""
     view = _TablesWith(t, order_headers=order_headers, order_items=order_items)
-    return sales_facts(view).select(
+    return sales_facts(view, current).select(
         "order_item_id",
         "order_id",
         "date_key",
@@ -203,7 +206,9 @@ def merge_versions(
     keys, before = rows.select(key).distinct(), rows.limit(0)
     if name in tables:
         keys = keys.checkpoint()
-        before = tables.read(name).join(keys, key, "left_semi").select(rows.columns).checkpoint()
+        same = F.col(key).eqNullSafe(F.col("_key"))
+        before = tables.read(name).join(keys.select(F.col(key).alias("_key")), same, "left_semi")
+        before = before.select(rows.columns).checkpoint()
     current = latest_version(before.union(rows), key, at)
     return tables.merge(name, current, keys, key, month), before
 
@@ -229,7 +234,7 @@ def update_fact_lines(t: SourceTables, order_headers: DataFrame, order_items: Da
     tables = TableSet(t.spark, root, "fact")
     changed = merge_orders(tables, order_headers, order_items)
     orders, lines = (tables.read(name).join(changed, "order_id", "left_semi") for name in ("current_orders", "current_lines"))
-    rows = fact_rows(t, orders, lines).select(FACT_LOAD_COLUMNS)
+    rows = fact_rows(t, orders, lines, current=True).select(FACT_LOAD_COLUMNS)
     tables.merge("fact_lines", rows, changed, "order_id", (F.col("date_key") / 100).cast("int"))
     tables.publish()
     return read_fact_lines(t.spark, root)
@@ -298,7 +303,8 @@ def merge_customer_history(new_rows: DataFrame, root: str) -> DataFrame:
     tables.append("closed", versions.where("not is_current"))
     part = F.pmod(F.hash("customer_id"), F.lit(HISTORY_PARTS))
     opened = versions.where("is_current")
-    tables.merge("open", opened, opened.select("customer_id"), "customer_id", part)
+    # Open versions without a customer id are only added to: they were not looked up above.
+    tables.merge("open", opened, opened.select("customer_id").dropna(), "customer_id", part)
     tables.publish()
     return tables.read("closed").union(tables.read("open"))
 

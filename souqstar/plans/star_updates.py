@@ -104,7 +104,8 @@ def update_star(
         orders, lines = (df.join(touched, "order_id", "left_semi") for df in (orders, lines))
         keys = old["fact_sales"].join(touched, "order_id", "left_semi").select("order_item_id", "sales_key")
 
-    rows = fact_rows_with_keys(orders, lines, *(new[f"dim_{name}"] for name in ("customer", "geo", "product", "seller")))
+    dims = (new[f"dim_{name}"] for name in ("customer", "geo", "product", "seller"))
+    rows = fact_rows_with_keys(orders, lines, *dims, current=True)
     rows = rows.join(keys, "order_item_id", "left") if keys else rows.withColumn("sales_key", F.lit(None).cast("long"))
     rows = rows.checkpoint()
     highest = star.version.get("highest_sales_key", 0)

@@ -129,9 +129,9 @@ def dim_product(products: DataFrame, subcategories: DataFrame, categories: DataF
 # ---------------------------------------------------------------------------
 
 
-def fact_orders(order_headers: DataFrame) -> DataFrame:
-    """Current orders that count as sales, with the attributes the fact keeps."""
-    return current_orders(order_headers).where(status_is_not("order_status", "Cancelled")).select(
+def fact_orders(orders: DataFrame) -> DataFrame:
+    """Those of the current orders that count as sales, with the attributes the fact keeps."""
+    return orders.where(status_is_not("order_status", "Cancelled")).select(
         "order_id",
         "order_date",
         "customer_id",
@@ -160,14 +160,18 @@ def fact_rows_with_keys(
     dim_geo_df: DataFrame,
     dim_product_df: DataFrame,
     dim_seller_df: DataFrame,
+    current: bool = False,
 ) -> DataFrame:
     """Fact rows, but for ``sales_key``, with surrogate keys looked up in the given
-    dimensions.
+    dimensions. With ``current``, the orders and lines given are current versions only,
+    which are not looked for again.
 
     Order-level keys (customer, geography) are attached to the orders before
     they meet the lines, so those lookups run at order grain; the product and
     its owning seller are resolved once per product. Lines meet the products
     first, so that what they take from their order is not moved by product."""
+    if not current:
+        order_headers, order_items = current_orders(order_headers), current_lines(order_items)
     orders = (
         fact_orders(order_headers)
         .join(dim_customer_df.select("customer_id", "customer_key"), "customer_id", "inner")
@@ -180,7 +184,7 @@ def fact_rows_with_keys(
     product_keys = dim_product_df.select("product_id", "product_key", "seller_id", "unit_cost_egp").join(
         dim_seller_df.select("seller_id", "seller_key"), "seller_id", "inner"
     )
-    lines = current_lines(order_items).select(
+    lines = order_items.select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price_egp", "discount_pct"
     )
     rows = with_measures(lines.join(product_keys, "product_id", "inner").join(orders, "order_id", "inner"))
@@ -202,16 +206,20 @@ def fact_sales(
     return keyed.select(*STAR_TABLES["fact_sales"].column_names)
 
 
-def sales_facts(t: SourceTables) -> DataFrame:
+def sales_facts(t: SourceTables, current: bool = False) -> DataFrame:
     """Fact rows with the attributes reports group by, without surrogate keys.
 
     Same rows as :func:`fact_sales` (the inner joins are the existence rules),
-    carrying business ids and dimension attributes instead of keys."""
+    carrying business ids and dimension attributes instead of keys. With ``current``,
+    the orders and lines of ``t`` are current versions only."""
+    headers, items = t.order_headers, t.order_items
+    if not current:
+        headers, items = current_orders(headers), current_lines(items)
     customers = current_customers(t.customers).select("customer_id", "segment")
     places = t.addresses.dropDuplicates(["address_id"]).select(
         F.col("address_id").alias("ship_to_address_id"), "governorate", "city"
     )
-    orders = fact_orders(t.order_headers).join(customers, "customer_id", "inner").join(
+    orders = fact_orders(headers).join(customers, "customer_id", "inner").join(
         places, "ship_to_address_id", "inner"
     )
     sellers = t.sellers.dropDuplicates(["seller_id"]).select(
@@ -222,7 +230,7 @@ def sales_facts(t: SourceTables) -> DataFrame:
         .select("product_id", "product_name", "category_name", "subcategory_name", "seller_id", "unit_cost_egp")
         .join(sellers, "seller_id", "inner")
     )
-    lines = current_lines(t.order_items).select(
+    lines = items.select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price_egp", "discount_pct"
     )
     rows = lines.join(products, "product_id", "inner").join(orders, "order_id", "inner")

@@ -9,7 +9,7 @@ set or all of the new one, and a stopped update leaves the old one."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,18 +53,29 @@ class TableSet:
     def merge(self, table: str, fresh: DataFrame, touched: DataFrame, key: str, month: Column) -> DataFrame:
         """Replace the rows of the ``touched`` keys in a table kept by month with ``fresh``.
         Only months that hold such a row before or after are written. ``month`` gives a
-        row's month; ``touched`` is read several times."""
+        row's month. NULL is a key like any other.
+
+        Whole rows are moved once, when they are laid out by month and key. The keys whose
+        old rows go are moved with them, and meet these rows there."""
         fresh = fresh.withColumn("_month", F.coalesce(month, F.lit(0)))
         if table in self:
             fresh = fresh.checkpoint()
             old = self.read(table).withColumn("_month", F.coalesce(month, F.lit(0)))
-            held = old.join(touched, key, "left_semi").select("_month")
-            months = [row[0] for row in held.union(fresh.select("_month")).distinct().collect()]
-            kept = old.where(F.col("_month").isin(months)).join(touched, key, "left_anti")
-            fresh = kept.select(fresh.columns).union(fresh)
+            same = F.col(key).eqNullSafe(F.col("_touched"))
+            gone = old.select(key, "_month").join(touched.select(F.col(key).alias("_touched")), same, "left_semi")
+            gone = gone.distinct().checkpoint()
+            months = [row[0] for row in gone.select("_month").union(fresh.select("_month")).distinct().collect()]
+            kept = old.where(F.col("_month").isin(months)).select(fresh.columns).withColumn("_kind", F.lit("kept"))
+            rows = kept.union(fresh.withColumn("_kind", F.lit("new")))
+            rows = rows.unionByName(gone.withColumn("_kind", F.lit("gone")), allowMissingColumns=True)
+            any_gone = F.bool_or(F.col("_kind") == "gone").over(Window.partitionBy("_month", key))
+            rows = rows.repartitionByRange("_month", key).withColumn("_any_gone", any_gone)
+            fresh = rows.where("_kind = 'new' or not _any_gone").select(fresh.columns)
             for changed in months:
                 self.version["folders"].pop(f"{table}/{changed}", None)
-        fresh = fresh.repartitionByRange("_month", key).sortWithinPartitions("_month", key)
+        else:
+            fresh = fresh.repartitionByRange("_month", key)
+        fresh = fresh.sortWithinPartitions("_month", key)
         for changed, folder in write_partitions(fresh, self.root, self.name, "_month").items():
             self.version["folders"][f"{table}/{changed}"] = folder
         self.version["schemas"][table] = fresh.drop("_month").schema.jsonValue()

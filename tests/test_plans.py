@@ -99,3 +99,10 @@ def test_orphans_are_found_without_a_join(spark):
     found = orphans(child, "child", "parent", parent, "id")
     assert sorted(map(tuple, found.collect())) == [("child", "parent", "b", 2), ("child", "parent", "c", 1)]
     assert "Join" not in plan_text(found)
+
+
+def test_current_versions_are_not_looked_for_again(spark, sf_small):
+    t, star = SourceTables(spark, sf_small), warehouse.read_star(spark, warehouse.star_root(spark, sf_small))
+    dims = [star[name] for name in ("dim_customer", "dim_geo", "dim_product", "dim_seller")]
+    text = plan_text(warehouse.fact_rows_with_keys(t.order_headers, t.order_items, *dims, current=True))
+    assert "Window" not in text

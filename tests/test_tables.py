@@ -6,9 +6,12 @@ import datetime as dt
 
 import pytest
 from fixture import ROWS, with_changes, write_tables
+from pyspark.sql import functions as F
+from test_plans import plan_text
 
 from souqstar.plans import incremental, warehouse
-from souqstar.sources import tables
+from souqstar.sources import table_sets, tables
+from souqstar.sources.table_sets import TableSet
 from souqstar.sources.tables import SourceTables, read_table, replace_partitions, replace_table
 
 
@@ -114,3 +117,21 @@ def test_line_that_changes_order_is_loaded_once(spark, tmp_path, days):
     want = incremental.fact_rows(t, t.order_headers, t.order_items)
     assert sorted(got.collect()) == sorted(want.select(got.columns).collect())
     assert got.where("order_item_id = 'I1'").select("order_id").collect() == [("O2",)]
+
+
+def test_merge_moves_whole_rows_once(spark, tmp_path, monkeypatch):
+    stored, month = TableSet(spark, str(tmp_path), "set"), F.col("at")
+    frame = lambda rows: spark.createDataFrame(rows, "id string, at int, text string")
+    old = [("a", 1, "x"), ("a", 1, "y"), ("b", 1, "x"), ("c", 2, "x"), (None, 2, "x"), ("d", 3, "x")]
+    stored.merge("rows", frame(old), frame(old).select("id"), "id", month)
+    untouched = stored.version["folders"]["rows/3"]
+    plans, write = [], table_sets.write_partitions
+    monkeypatch.setattr(table_sets, "write_partitions", lambda df, *args: plans.append(plan_text(df)) or write(df, *args))
+    # a moves to another month, c and the row without an id go or change, e is new.
+    fresh = frame([("a", 2, "z"), (None, 2, "z"), ("e", 1, "z")])
+    touched = spark.createDataFrame([("a",), ("c",), (None,), ("e",), ("e",)], "id string")
+    got = stored.merge("rows", fresh, touched, "id", month)
+    want = [("a", 2, "z"), ("b", 1, "x"), ("d", 3, "x"), ("e", 1, "z"), (None, 2, "z")]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+    assert stored.version["folders"]["rows/3"] == untouched
+    assert "Join" not in plans[0] and "hashpartitioning" not in plans[0]
