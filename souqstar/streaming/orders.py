@@ -35,14 +35,20 @@ def _start(
     checkpoint: str,
     available_now: bool,
 ) -> StreamingQuery:
-    """Call ``update`` with the header and line rows of each micro-batch."""
+    """Call ``update`` with the header and line rows of each micro-batch. They are kept
+    while it runs, as it reads them several times and Spark would read the source anew."""
     header, line = F.struct(*headers.columns), F.struct(*lines.columns)
     events = headers.select(header.alias("header"), F.lit(None).alias("line")).union(
         lines.select(F.lit(None), line)
     )
 
     def run(batch: DataFrame, _number: int) -> None:
-        update(*(batch.where(f"{kind} is not null").select(f"{kind}.*") for kind in ("header", "line")))
+        rows = [batch.where(f"{kind} is not null").select(f"{kind}.*").persist() for kind in ("header", "line")]
+        try:
+            update(*rows)
+        finally:
+            for kept in rows:
+                kept.unpersist()
 
     writer = events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

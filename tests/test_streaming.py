@@ -8,6 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fixture import ROWS, T0, with_changes, write_tables
 from souqstar.functions.money import line_revenue
@@ -15,6 +16,7 @@ from souqstar.plans.incremental import fact_rows, read_fact_lines
 from souqstar.plans.sales import sales_lines
 from souqstar.schema import SOURCE_TABLES
 from souqstar.sources.tables import SourceTables, read_table
+from souqstar.streaming import orders
 from souqstar.streaming.orders import daily_gmv, start_daily_gmv, start_fact_upsert
 from souqstar.streaming.returns import start_refunds_by_date
 
@@ -87,6 +89,24 @@ def test_fact_stream_matches_rebuild(spark, tmp_path, late_first):
     assert "I1" not in {r.order_item_id for r in got}
 
 
+def test_batch_is_read_from_its_source_once(spark, tmp_path):
+    headers = _land(spark, str(tmp_path / "h"), "order_headers", [ROWS["order_headers"]])
+    items = _land(spark, str(tmp_path / "i"), "order_items", [ROWS["order_items"]])
+    kept = []
+    update = lambda *rows: kept.append([(df.storageLevel.useMemory, df.storageLevel.useDisk, df.count()) for df in rows])
+    orders._start(headers, items, update, str(tmp_path / "ck"), True).awaitTermination()
+    assert kept == [[(True, True, len(ROWS["order_headers"])), (True, True, len(ROWS["order_items"]))]]
+
+
+def test_line_without_id_that_lands_again_counts_once(spark, tmp_path):
+    line, out = (None, *ROWS["order_items"][0][1:]), str(tmp_path / "daily")
+    nullable = T.StructType([T.StructField(f.name, f.dataType) for f in SOURCE_TABLES["order_items"].struct()])
+    headers = spark.createDataFrame(ROWS["order_headers"], SOURCE_TABLES["order_headers"].struct())
+    for landed in (line, (*line[:-1], LATER)):
+        orders.update_daily_gmv(headers, spark.createDataFrame([landed], nullable), out)
+    assert [(r.gmv, r.orders) for r in daily_gmv(spark, out).collect()] == [(line[3] * line[4], 1)]
+
+
 def test_refund_stream_drops_late_repeats(spark, tmp_path):
     returns = ROWS["item_returns"]
     stream = _land(spark, str(tmp_path / "r"), "item_returns", [returns[:2], returns[2:], returns[:1]])
